@@ -201,6 +201,9 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, id_col: str, max_
     wpos = Window.partitionBy(*by).orderBy(value, "_h") if by else Window.orderBy(value, "_h")
     wall = Window.partitionBy(*by) if by else Window.partitionBy()
     s = s.withColumn("_i", F.row_number().over(wpos)).withColumn("_n", F.count(F.lit(1)).over(wall))
+    s = s.withColumn("_sd", F.stddev_pop(F.col(value).cast("double")).over(wall))
+    sizes = _grp(s, by).agg(F.first("_n").cast("long").alias("n"))
+    s = s.where((F.col("_n") >= 3) & (F.col("_sd") > 0))
     i, n = F.col("_i").cast("double"), F.col("_n").cast("double")
     s = s.withColumn("_m", sp.norm_ppf((i - 0.375) / (n + 0.25)))
     consts = _grp(s, by).agg(
@@ -243,8 +246,8 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, id_col: str, max_
         F.sum((x - F.col("_mean")) * (x - F.col("_mean"))).alias("_ssx"),
         F.first("_var").alias("_var"),
     )
-    w = F.when((F.col("n") >= 3) & (F.col("_var") > 0), F.least(F.lit(1.0), F.col("_ax") * F.col("_ax") / F.col("_ssx")))
-    out = red.select(*by, F.col("n").cast("long").alias("n"), w.alias("w"))
+    w = F.least(F.lit(1.0), F.col("_ax") * F.col("_ax") / F.col("_ssx"))
+    out = join_by(sizes, red.select(*by, w.alias("w")), by, "left")
     return out.select(*by, "n", "w", shapiro_p(F.col("w"), F.col("n")).alias("p_value"), verdict(shapiro_p(F.col("w"), F.col("n"))).alias("verdict"))
 
 

@@ -69,7 +69,7 @@ def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 30) -> D
     st = st.withColumn("_w", (F.col("_max") - F.col("_min")) / bins)
     j = _attach(kept, st, by)
     w = F.col("_w")
-    raw = F.floor((v - F.col("_min")) / w).cast("int")
+    raw = F.floor(F.try_divide(v - F.col("_min"), w)).cast("int")
 
     def edge(k):
         return F.col("_min") + k * w
