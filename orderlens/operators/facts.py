@@ -232,3 +232,115 @@ def quality_funnel(staged_items: DataFrame, orders: DataFrame, facts: DataFrame,
         )
     )
     return one.select(stack).select(F.col("stage_no").cast("int"), "stage", "grain", "rows", "retention")
+
+
+# Reference statement of the loaded tables and the order facts in plain SQL
+# (DuckDB dialect, raw extracts registered as views under their names).  It
+# restates the load rules and the roll-up independently of the DataFrame code
+# above, so tests can compare the two.  Statements of other queries append a
+# final SELECT over its views.
+ORDER_FACTS_SQL = r"""
+WITH
+orders_l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT order_id, customer_id, order_status, order_purchase_timestamp,
+           row_number() OVER (PARTITION BY order_id ORDER BY ingested_at, customer_id NULLS FIRST,
+                              order_status NULLS FIRST, order_purchase_timestamp NULLS FIRST) AS rn
+    FROM purchases
+    WHERE order_id IS NOT NULL AND length(order_id) <= 50
+      AND coalesce(length(customer_id), 0) <= 50 AND coalesce(length(order_status), 0) <= 50)
+  WHERE rn = 1),
+items_l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT order_id, order_item_id, product_id, seller_id, price, freight_value,
+           row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY ingested_at, product_id NULLS FIRST,
+                              seller_id NULLS FIRST, shipping_limit_date NULLS FIRST, price NULLS FIRST,
+                              freight_value NULLS FIRST) AS rn
+    FROM purchase_items
+    WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND length(order_id) <= 50
+      AND coalesce(length(product_id), 0) <= 50 AND coalesce(length(seller_id), 0) <= 50)
+  WHERE rn = 1),
+customers_l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT customer_id, customer_unique_id, customer_state,
+           row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at, customer_unique_id NULLS FIRST,
+                              customer_zip_code_prefix NULLS FIRST, customer_city NULLS FIRST,
+                              customer_state NULLS FIRST) AS rn
+    FROM buyers
+    WHERE customer_id IS NOT NULL AND length(customer_id) <= 50
+      AND coalesce(length(customer_unique_id), 0) <= 50 AND coalesce(length(customer_zip_code_prefix), 0) <= 10
+      AND coalesce(length(customer_city), 0) <= 100 AND coalesce(length(customer_state), 0) <= 100)
+  WHERE rn = 1),
+measures AS (
+  SELECT *, list_value(product_name_lenght, product_description_lenght, product_photos_qty, product_weight_g,
+                       product_length_cm, product_height_cm, product_width_cm) AS ms
+  FROM products),
+products_l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT product_id, product_category_name,
+           row_number() OVER (PARTITION BY product_id ORDER BY ingested_at, product_category_name NULLS FIRST) AS rn
+    FROM measures
+    WHERE product_id IS NOT NULL AND length(product_id) <= 50
+      AND coalesce(length(product_category_name), 0) <= 100
+      AND len(list_filter(ms, lambda m: m IS NOT NULL AND trim(m) <> '' AND NOT (
+            regexp_matches(trim(m), '^[+-]?[0-9]+(\.0*)?$')
+            AND TRY_CAST(regexp_extract(trim(m), '^([+-]?[0-9]+)', 1) AS HUGEINT) BETWEEN -2147483648 AND 2147483647))) = 0)
+  WHERE rn = 1),
+translation_l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT product_category_name, product_category_name_english,
+           row_number() OVER (PARTITION BY product_category_name ORDER BY file_row_number) AS rn
+    FROM (SELECT *, row_number() OVER () AS file_row_number FROM category_names)
+    WHERE product_category_name IS NOT NULL AND length(product_category_name) <= 100)
+  WHERE rn = 1),
+payments_l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value,
+           row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY ingested_at,
+                              payment_type NULLS FIRST, payment_installments NULLS FIRST, payment_value NULLS FIRST) AS rn
+    FROM payments
+    WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL AND length(order_id) <= 50
+      AND coalesce(length(payment_type), 0) <= 50)
+  WHERE rn = 1),
+kept AS (
+  SELECT i.order_id, c.customer_state, i.price, i.freight_value, t.product_category_name_english AS category,
+         o.order_purchase_timestamp
+  FROM items_l i
+  JOIN orders_l o ON o.order_id = i.order_id
+  LEFT JOIN customers_l c ON c.customer_id = o.customer_id
+  LEFT JOIN products_l p ON p.product_id = i.product_id
+  LEFT JOIN translation_l t ON t.product_category_name = p.product_category_name
+  WHERE o.order_status = 'delivered' AND i.price IS NOT NULL AND i.freight_value IS NOT NULL
+    AND i.price > 0 AND i.price <= 10000 AND i.freight_value >= 0
+    AND t.product_category_name_english IS NOT NULL AND c.customer_state IS NOT NULL),
+cat_mode AS (
+  SELECT order_id, category FROM (
+    SELECT order_id, category, row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, category) AS rn
+    FROM kept GROUP BY order_id, category)
+  WHERE rn = 1),
+pay_mode AS (
+  SELECT order_id, payment_type FROM (
+    SELECT order_id, payment_type,
+           row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, payment_type) AS rn
+    FROM payments_l WHERE payment_type IS NOT NULL GROUP BY order_id, payment_type)
+  WHERE rn = 1),
+pay AS (
+  SELECT order_id, avg(payment_installments::DOUBLE) AS payment_installments,
+         sum(payment_value::DECIMAL(18,2))::DOUBLE AS payment_value
+  FROM payments_l GROUP BY order_id),
+order_facts AS (
+  SELECT k.order_id, any_value(k.customer_state) AS customer_state,
+         sum(k.price::DECIMAL(18,2))::DOUBLE AS order_ticket,
+         sum(k.freight_value::DECIMAL(18,2))::DOUBLE AS freight_value,
+         count(*)::BIGINT AS n_items,
+         min(k.order_purchase_timestamp) AS order_date
+  FROM kept k GROUP BY k.order_id),
+facts AS (
+  SELECT f.order_id, f.customer_state, f.order_ticket, f.freight_value, f.n_items, m.category AS product_category,
+         f.order_date, least(1.0, greatest(0.0, f.freight_value / f.order_ticket)) AS freight_ratio,
+         pm.payment_type, p.payment_installments, p.payment_value
+  FROM order_facts f
+  JOIN cat_mode m USING (order_id)
+  LEFT JOIN pay_mode pm USING (order_id)
+  LEFT JOIN pay p USING (order_id))
+"""

@@ -55,6 +55,7 @@ class Workspace:
         self.out_dir = out_dir
         self._loaded: dict[str, ingest.LoadResult] = {}
         self._frames: dict[str, DataFrame] = {}
+        self._results: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
     # raw and loaded tables -------------------------------------------------
@@ -90,11 +91,18 @@ class Workspace:
 
     def save_result(self, name: str, df: DataFrame) -> DataFrame:
         """Write a result table under the workspace (when it has a folder) and return it read back."""
-        if not self.out_dir:
-            return df
-        path = f"{self.out_dir}/results/{name}"
-        ingest.write_table(df, path)
-        return self.spark.read.parquet(path)
+        if self.out_dir:
+            path = f"{self.out_dir}/results/{name}"
+            ingest.write_table(df, path)
+            df = self.spark.read.parquet(path)
+        with self._lock:
+            self._results[name] = df
+        return df
+
+    def frames_saved(self, name: str) -> DataFrame | None:
+        """The result table last saved under ``name`` in this workspace, if any."""
+        with self._lock:
+            return self._results.get(name)
 
     def facts(self) -> DataFrame:
         t = self.table

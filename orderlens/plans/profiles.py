@@ -332,3 +332,67 @@ def state_category_profiles(spark: SparkSession, source_dir: str, k_states: int
         .unionByName(ct.select(F.lit("category").alias("level"), F.lit(None).cast("string").alias("customer_state"), "*").select(*cols))
         .unionByName(cell.select(F.lit("cell").alias("level"), "*").select(*cols))
     )
+
+
+# Reference SQL (DuckDB, raw extracts as views) for the deterministic profiles above;
+# each restates its query over the facts of ORDER_FACTS_SQL.
+ORDER_FACTS_TABLE_SQL = facts_ops.ORDER_FACTS_SQL + "SELECT * FROM facts"
+
+STATE_SHARES_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT customer_state, count(*)::BIGINT AS n_orders, count(*) / (SELECT count(*) FROM facts) AS share
+FROM facts GROUP BY customer_state
+"""
+
+TICKET_SUMMARY_BY_STATE_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT customer_state, count(*)::BIGINT AS n, avg(order_ticket) AS mean, stddev_samp(order_ticket) AS std,
+       quantile_cont(order_ticket::DOUBLE, 0.5) AS median
+FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state
+"""
+
+TOP_CATEGORIES_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT position::INTEGER AS position, product_category, n_orders FROM (
+  SELECT product_category, count(*)::BIGINT AS n_orders,
+         row_number() OVER (ORDER BY count(*) DESC, product_category) AS position
+  FROM facts WHERE product_category IS NOT NULL GROUP BY product_category)
+WHERE position <= 10
+"""
+
+CATEGORY_COVERAGE_SQL = facts_ops.ORDER_FACTS_SQL + """
+, ranked AS (
+  SELECT product_category, n_orders,
+         row_number() OVER (ORDER BY n_orders DESC, product_category) AS position,
+         sum(n_orders) OVER (ORDER BY n_orders DESC, product_category ROWS UNBOUNDED PRECEDING)
+           / (SELECT count(*) FROM facts) AS cum_share
+  FROM (SELECT product_category, count(*)::BIGINT AS n_orders FROM facts
+        WHERE product_category IS NOT NULL GROUP BY product_category))
+SELECT position::INTEGER AS position, product_category, n_orders, cum_share FROM ranked
+WHERE position <= coalesce((SELECT min(position) FROM ranked WHERE cum_share >= 0.9), 1e9)
+"""
+
+SEGMENT_COVERAGE_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT
+  (SELECT count(*) FROM (SELECT customer_state FROM facts WHERE customer_state IS NOT NULL
+                         GROUP BY 1 HAVING count(*) >= 100))::BIGINT AS states_100,
+  (SELECT count(*) FROM (SELECT product_category FROM facts WHERE product_category IS NOT NULL
+                         GROUP BY 1 HAVING count(*) >= 100))::BIGINT AS categories_100,
+  (SELECT count(*) FROM (SELECT customer_state, product_category FROM facts
+                         WHERE customer_state IS NOT NULL AND product_category IS NOT NULL
+                         GROUP BY 1, 2 HAVING count(*) >= 30))::BIGINT AS cells_30,
+  CASE WHEN cells_30 >= 20 THEN 'full_crossover' WHEN states_100 >= 5 THEN 'state_focused'
+       ELSE 'category_focused' END AS strategy
+"""
+
+TICKET_BY_FREIGHT_BAND_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT band, (band - 1) / 10.0 AS lo, n, mean_ticket,
+       mean_ticket - lag(mean_ticket) OVER (ORDER BY band) AS change
+FROM (SELECT least(floor(freight_ratio * 10) + 1, 10)::INTEGER AS band, count(*)::BIGINT AS n,
+             avg(order_ticket) AS mean_ticket
+      FROM facts WHERE freight_ratio IS NOT NULL GROUP BY 1)
+"""
+
+ITEM_COUNT_PROFILE_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT count(*)::BIGINT AS n, count(DISTINCT n_items)::BIGINT AS n_distinct,
+       (SELECT n_items FROM facts GROUP BY n_items ORDER BY count(*) DESC, n_items LIMIT 1)::BIGINT AS mode,
+       quantile_cont(n_items::DOUBLE, 0.5) AS median, avg(n_items::DOUBLE) AS mean, stddev_samp(n_items::DOUBLE) AS std
+FROM facts
+"""

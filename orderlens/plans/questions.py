@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar as cal
+from orderlens.operators import facts as facts_ops
 from orderlens.operators import inference as inf
 from orderlens.operators import normality as nrm
 from orderlens.operators.ranks import quantiles
@@ -293,3 +294,20 @@ def basket_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return one_row_join(g, total).select(
         "size", "n_orders", (F.col("n_orders") / F.col("_total")).alias("share"), "mean_ticket", "mean_ticket_per_item"
     )
+
+
+# Reference SQL (DuckDB, raw extracts as views) of the deterministic questions above.
+BASKET_SIZE_PROFILE_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT CASE WHEN n_items >= 6 THEN '6+' ELSE n_items::VARCHAR END AS size, count(*)::BIGINT AS n_orders,
+       count(*) / (SELECT count(*) FROM facts) AS share, avg(order_ticket) AS mean_ticket,
+       avg(order_ticket / n_items) AS mean_ticket_per_item
+FROM facts GROUP BY 1
+"""
+
+STATE_MEANS_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT customer_state, n, mean_ticket, mean_freight_ratio,
+       row_number() OVER (ORDER BY mean_ticket DESC, customer_state)::INTEGER AS position
+FROM (SELECT customer_state, count(*)::BIGINT AS n, round_even(avg(order_ticket), 4) AS mean_ticket,
+             round_even(avg(freight_ratio), 4) AS mean_freight_ratio
+      FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state HAVING count(*) >= 100)
+"""
