@@ -50,7 +50,7 @@ def _grp(df, by):
 def digamma(x: np.ndarray) -> np.ndarray:
     x = np.asarray(x, dtype=float).copy()
     r = np.zeros_like(x)
-    while np.any(m := x < 6):
+    while np.any(m := x < 10):
         r[m] -= 1.0 / x[m]
         x[m] += 1.0
     f = 1.0 / (x * x)
@@ -60,7 +60,7 @@ def digamma(x: np.ndarray) -> np.ndarray:
 def trigamma(x: np.ndarray) -> np.ndarray:
     x = np.asarray(x, dtype=float).copy()
     r = np.zeros_like(x)
-    while np.any(m := x < 6):
+    while np.any(m := x < 10):
         r[m] += 1.0 / (x[m] * x[m])
         x[m] += 1.0
     f = 1.0 / (x * x)

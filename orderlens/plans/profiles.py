@@ -370,16 +370,17 @@ WHERE position <= coalesce((SELECT min(position) FROM ranked WHERE cum_share >=
 """
 
 SEGMENT_COVERAGE_SQL = facts_ops.ORDER_FACTS_SQL + """
-SELECT
+SELECT states_100, categories_100, cells_30,
+       CASE WHEN cells_30 >= 20 THEN 'full_crossover' WHEN states_100 >= 5 THEN 'state_focused'
+            ELSE 'category_focused' END AS strategy
+FROM (SELECT
   (SELECT count(*) FROM (SELECT customer_state FROM facts WHERE customer_state IS NOT NULL
                          GROUP BY 1 HAVING count(*) >= 100))::BIGINT AS states_100,
   (SELECT count(*) FROM (SELECT product_category FROM facts WHERE product_category IS NOT NULL
                          GROUP BY 1 HAVING count(*) >= 100))::BIGINT AS categories_100,
   (SELECT count(*) FROM (SELECT customer_state, product_category FROM facts
                          WHERE customer_state IS NOT NULL AND product_category IS NOT NULL
-                         GROUP BY 1, 2 HAVING count(*) >= 30))::BIGINT AS cells_30,
-  CASE WHEN cells_30 >= 20 THEN 'full_crossover' WHEN states_100 >= 5 THEN 'state_focused'
-       ELSE 'category_focused' END AS strategy
+                         GROUP BY 1, 2 HAVING count(*) >= 30))::BIGINT AS cells_30)
 """
 
 TICKET_BY_FREIGHT_BAND_SQL = facts_ops.ORDER_FACTS_SQL + """

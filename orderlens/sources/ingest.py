@@ -142,10 +142,10 @@ def _ranked(raw: DataFrame, rule: LoadRule) -> DataFrame:
     if rule.first_by == "file" and not (FILE_COL in raw.columns and ROW_COL in raw.columns):
         raw = raw.withColumn("_arrival_seq", F.monotonically_increasing_id())
     flagged = flag_rows(raw, rule)
-    valid = F.col(REASON).isNull()
-    w = Window.partitionBy(*rule.key).orderBy(*_first_order(flagged, rule))
-    # Rejected rows get no rank; valid rows are ranked within their key.
-    return flagged.withColumn("_rank", F.when(valid, F.row_number().over(w)))
+    flagged = flagged.withColumn("_valid", F.col(REASON).isNull())
+    # Valid rows are ranked among the valid rows of their key; rejected rows get no rank.
+    w = Window.partitionBy(*rule.key, "_valid").orderBy(*_first_order(flagged, rule))
+    return flagged.withColumn("_rank", F.when(F.col("_valid"), F.row_number().over(w)))
 
 
 def load(raw: DataFrame, rule: LoadRule) -> LoadResult:
