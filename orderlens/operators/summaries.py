@@ -60,7 +60,8 @@ def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 30) -> D
     """Equal-width bins over each segment's [min, max], the last bin closed; empty bins kept.
 
     Bin edges are min + i (max - min) / bins; a value on an inner edge belongs
-    to the bin that starts there.  One bin holds everything when min = max.
+    to the bin that starts there.  When min = max the first bin holds every
+    value and the other bins are empty, all with zero width.
     """
     by = _list(by)
     v = F.col(value).cast("double")
@@ -78,7 +79,6 @@ def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 30) -> D
     b = F.when(w == 0, 1).otherwise(F.least(F.greatest(adj, F.lit(0)), F.lit(bins - 1)) + 1)
     counts = j.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = st.select(*by, "_min", "_max", "_w", "_total", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    grid = grid.where((F.col("_w") > 0) | (F.col("bin") == 1))
     out = grid.join(counts, by + ["bin"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     lo = F.col("_min") + (F.col("bin") - 1) * w

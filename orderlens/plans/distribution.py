@@ -51,7 +51,7 @@ def normality_gate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticket_midranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average rank of each order's ticket among all delivered orders."""
     facts = workspace(spark, source_dir).facts().where(F.col(VALUE).isNotNull()).select("order_id", VALUE)
-    return midranks(facts, [], VALUE)
+    return midranks(facts, [], VALUE).select("order_id", VALUE, "midrank")
 
 
 def ticket_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
     assert len(rows) == 30 and sum(r.n for r in rows) == 5
     counts, _ = np.histogram(x, bins=30)
     assert [r.n for r in rows] == list(counts)
-    const = sm.histogram(_df(spark, [2.0, 2.0]), ["seg"], "v").collect()
-    assert [(r.bin, r.n, r.density) for r in const] == [(1, 2, None)]
+    const = sm.histogram(_df(spark, [2.0, 2.0]), ["seg"], "v").orderBy("bin").collect()
+    assert len(const) == 30 and (const[0].n, const[0].density) == (2, None) and sum(r.n for r in const) == 2
 
 
 def test_box_stats(spark):
