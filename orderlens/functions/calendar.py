@@ -100,3 +100,139 @@ def ordinal(col, levels) -> Column:
     for i, v in enumerate(levels):
         expr = expr.when(col == F.lit(v), i)
     return expr
+
+
+# --------------------------------------------------------------------------- working days
+
+
+def _div(a, b: int) -> Column:
+    """Integer division of non-negative integer columns."""
+    return F.floor(a / F.lit(b)).cast("int")
+
+
+def easter(year) -> Column:
+    """Date of Western Easter Sunday in ``year`` (Gregorian computus, Meeus/Jones/Butcher)."""
+    y = _c(year).cast("int")
+    a = F.pmod(y, F.lit(19))
+    b, c = _div(y, 100), F.pmod(y, F.lit(100))
+    d, e = _div(b, 4), F.pmod(b, F.lit(4))
+    f = _div(b + 8, 25)
+    g = _div(b - f + 1, 3)
+    h = F.pmod(19 * a + b - d - g + 15, F.lit(30))
+    i, k = _div(c, 4), F.pmod(c, F.lit(4))
+    ll = F.pmod(32 + 2 * e + 2 * i - h - k, F.lit(7))
+    m = _div(a + 11 * h + 22 * ll, 451)
+    t = h + ll - 7 * m + 114
+    return F.make_date(y, _div(t, 31), F.pmod(t, F.lit(31)) + 1)
+
+
+# Brazilian national holidays on fixed dates: (month, day, name, first year observed).
+FIXED_HOLIDAYS = [
+    (1, 1, "confraternizacao_universal", None),
+    (4, 21, "tiradentes", None),
+    (5, 1, "dia_do_trabalho", None),
+    (9, 7, "independencia", None),
+    (10, 12, "nossa_senhora_aparecida", None),
+    (11, 2, "finados", None),
+    (11, 15, "proclamacao_da_republica", None),
+    (11, 20, "consciencia_negra", 2024),
+    (12, 25, "natal", None),
+]
+# Days off that move with Easter: (days from Easter Sunday, name).  Carnival and
+# Corpus Christi are optional points nationally but closed for most business.
+EASTER_HOLIDAYS = [
+    (-48, "carnaval_segunda"),
+    (-47, "carnaval_terca"),
+    (-2, "sexta_feira_santa"),
+    (60, "corpus_christi"),
+]
+
+
+def national_holidays(year) -> Column:
+    """Array of the distinct national holiday dates of ``year``."""
+    y = _c(year).cast("int")
+    days = []
+    for month, day, _, since in FIXED_HOLIDAYS:
+        dt = F.make_date(y, F.lit(month), F.lit(day))
+        days.append(dt if since is None else F.when(y >= since, dt))
+    e = easter(y)
+    days += [F.date_add(e, off) for off, _ in EASTER_HOLIDAYS]
+    return F.array_distinct(F.array_compact(F.array(*days)))
+
+
+def _weekdays_in_first_days(first_of_month: Column, n: Column) -> Column:
+    """Number of Monday-to-Friday dates among the first ``n`` days of a month."""
+    w1 = F.weekday(first_of_month)
+    rem = F.pmod(n, F.lit(7))
+    partial = sum(F.when((F.lit(i) < rem) & (F.pmod(w1 + i, F.lit(7)) < 5), 1).otherwise(0) for i in range(7))
+    return 5 * _div(n, 7) + partial
+
+
+def _holidays_on_weekdays_upto(holidays: Column, d: Column) -> Column:
+    """Holidays in the month of ``d``, on or before it, that fall on Monday to Friday."""
+    return F.size(
+        F.filter(
+            holidays,
+            lambda h: (F.month(h) == F.month(d)) & (F.dayofmonth(h) <= F.dayofmonth(d)) & (F.weekday(h) < 5),
+        )
+    )
+
+
+def is_business_day(ts) -> Column:
+    """True on Monday to Friday dates that are no national holiday."""
+    d = F.to_date(_c(ts))
+    return (F.weekday(d) < 5) & ~F.array_contains(national_holidays(F.year(d)), d)
+
+
+def business_day_of_month(ts) -> Column:
+    """Working days of the month up to and including the date (a weekend or holiday
+    carries the number of the working day before it; 0 before the first one)."""
+    d = F.to_date(_c(ts))
+    first = F.trunc(d, "month")
+    hol = national_holidays(F.year(d))
+    return (_weekdays_in_first_days(first, F.dayofmonth(d)) - _holidays_on_weekdays_upto(hol, d)).cast("int")
+
+
+def business_days_in_month(ts) -> Column:
+    return business_day_of_month(F.last_day(F.to_date(_c(ts))))
+
+
+# --------------------------------------------------------------------------- commercial events
+
+
+def _nth_weekday(year: Column, month: int, weekday_: int, nth: int) -> Column:
+    """Date of the ``nth`` given weekday (Monday = 0) of a month."""
+    first = F.make_date(year, F.lit(month), F.lit(1))
+    return F.date_add(first, F.pmod(F.lit(weekday_) - F.weekday(first), F.lit(7)) + 7 * (nth - 1))
+
+
+# Brazilian retail calendar: name and date rule of each event, in calendar order.
+COMMERCIAL_EVENTS = [
+    ("dia_do_consumidor", lambda y: F.make_date(y, F.lit(3), F.lit(15))),
+    ("dia_das_maes", lambda y: _nth_weekday(y, 5, 6, 2)),  # second Sunday of May
+    ("dia_dos_namorados", lambda y: F.make_date(y, F.lit(6), F.lit(12))),
+    ("dia_dos_pais", lambda y: _nth_weekday(y, 8, 6, 2)),  # second Sunday of August
+    ("dia_das_criancas", lambda y: F.make_date(y, F.lit(10), F.lit(12))),
+    ("black_friday", lambda y: F.date_add(_nth_weekday(y, 11, 3, 4), 1)),  # day after the fourth Thursday of November
+    ("natal", lambda y: F.make_date(y, F.lit(12), F.lit(25))),
+]
+EVENT_NAMES = [name for name, _ in COMMERCIAL_EVENTS]
+
+
+def nearest_event(ts, window: int = 30) -> Column:
+    """Struct (days_to_event, event, event_date) of the commercial event closest to the date.
+
+    ``days_to_event`` is date minus event date: negative before the event, 0 on
+    its day.  Events of the previous, same and next year are candidates, so
+    late-December and early-January dates see across the year end.  Equal
+    distances go to the coming event.  Null beyond ``window`` days.
+    """
+    d = F.to_date(_c(ts))
+    y = F.year(d)
+    cands = []
+    for dy in (-1, 0, 1):
+        for name, rule in COMMERCIAL_EVENTS:
+            ed = rule(y + dy)
+            off = F.datediff(d, ed)
+            cands.append(F.struct(F.abs(off).alias("dist"), off.alias("days_to_event"), F.lit(name).alias("event"), ed.alias("event_date")))
+    return F.array_min(F.filter(F.array(*cands), lambda s: s["dist"] <= window)).dropFields("dist")
