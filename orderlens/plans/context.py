@@ -15,13 +15,14 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import facts as facts_ops
 from orderlens.sources import ingest
 from orderlens.sources.raw import read_raw
-from orderlens.sources.rules import RULES_BY_TARGET
+from orderlens.sources.rules import ALL_RULES, RULES_BY_TARGET
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple, "Workspace"] = {}
@@ -57,13 +58,18 @@ class Workspace:
         self._frames: dict[str, DataFrame] = {}
         self._results: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
+        self._load_locks: dict[str, threading.Lock] = {}
+        self._audit: DataFrame | None = None
 
     # raw and loaded tables -------------------------------------------------
     def raw(self, name: str, with_position: bool = False) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name, with_position)
 
     def load_result(self, target: str) -> ingest.LoadResult:
+        """Load one table by its rule, once; loads of different tables may run concurrently."""
         with self._lock:
+            lock = self._load_locks.setdefault(target, threading.Lock())
+        with lock:
             if target not in self._loaded:
                 rule = RULES_BY_TARGET[target]
                 raw = self.raw(rule.source, with_position=rule.first_by == "file")
@@ -74,6 +80,27 @@ class Workspace:
                 self._loaded[target] = res
             return self._loaded[target]
 
+    def load_all(self, parallel: int = 4) -> DataFrame:
+        """Load every table and return one audit row per table, in rule order.
+
+        Up to ``parallel`` tables load at once, each as its own Spark jobs, so the
+        small tables fill the slots the large ones leave idle.  With a folder the
+        combined audit is written last: a folder without it is an unfinished load.
+        """
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            results = list(pool.map(self.load_result, [r.target for r in ALL_RULES]))
+        with self._lock:
+            if self._audit is None:
+                audit = results[0].audit
+                for r in results[1:]:
+                    audit = audit.unionByName(r.audit)
+                if self.out_dir:
+                    path = f"{self.out_dir}/tables/_audit/all_tables"
+                    ingest.write_table(audit.coalesce(1), path)
+                    audit = self.spark.read.parquet(path)
+                self._audit = audit
+            return self._audit
+
     def table(self, target: str) -> DataFrame:
         return self.load_result(target).table
 

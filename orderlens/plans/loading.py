@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from orderlens.sources import ingest
 from orderlens.sources.raw import RAW_TABLES, preview, read_raw
 from orderlens.sources.rules import ALL_RULES, RULES_BY_TARGET
-from orderlens.plans.context import shared_dir, workspace
+from orderlens.plans.context import workspace
 
 
 def _ingest(target: str):
@@ -38,15 +38,19 @@ ingest_zip_geo = _ingest("geolocation")
 ingest_category_names = _ingest("category_translation")
 
 
-def load_all(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def load_all(spark: SparkSession, source_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Load all nine tables into ``out_dir`` and write the audit table; return the audit.
 
-    Each table, its quarantine and its audit row are written by ``ingest.load_and_write``;
-    the combined audit is written last, so a folder without it is an unfinished run."""
-    audits = []
-    for rule in ALL_RULES:
+    Each table, its quarantine and its audit row are written by ``ingest.load_and_write``,
+    up to ``parallel`` tables at once; the combined audit is written last, so a folder
+    without it is an unfinished run."""
+
+    def one(rule):
         raw = read_raw(spark, source_dir, rule.source, with_position=rule.first_by == "file")
-        audits.append(ingest.load_and_write(spark, raw, rule, out_dir).audit)
+        return ingest.load_and_write(spark, raw, rule, out_dir).audit
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        audits = list(pool.map(one, ALL_RULES))
     audit = audits[0]
     for a in audits[1:]:
         audit = audit.unionByName(a)
@@ -58,18 +62,10 @@ def load_all(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
 def load_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all nine raw tables by their load rules; one audit row per table.
 
-    Writes into a fresh folder under the session's shared folder when it has
-    one; otherwise returns the audit of the lazy load."""
-    base = shared_dir(spark)
-    if base:
-        return load_all(spark, source_dir, f"{base.rstrip('/')}/orderlens-load-{uuid.uuid4().hex}")
-    audits = [
-        ingest.load(read_raw(spark, source_dir, r.source, with_position=r.first_by == "file"), r).audit for r in ALL_RULES
-    ]
-    out = audits[0]
-    for a in audits[1:]:
-        out = out.unionByName(a)
-    return out
+    The tables are loaded into the workspace of ``source_dir``, so the jobs that
+    follow start from them.  With a shared folder in the session they are written
+    there; otherwise the audit is that of the lazy load."""
+    return workspace(spark, source_dir).load_all()
 
 
 # --------------------------------------------------------------------------- audits
