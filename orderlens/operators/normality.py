@@ -182,16 +182,44 @@ def ks_reduce(t: DataFrame, by: list[str]) -> DataFrame:
     return red.select(*by, "n", "d", sp.kolmogorov_p(lam).alias("p_value"))
 
 
-def sw_sample(df: DataFrame, by: Sequence[str], value: str, id_col: str, max_n: int = SW_MAX) -> DataFrame:
+def _null_safe_join(df: DataFrame, other: DataFrame, by: list[str], how: str) -> DataFrame:
+    """Join on ``by`` where null keys match null keys (a null segment is a segment too)."""
+    if not by:
+        return join_by(df, other, by, how)
+    o = other.select(*[F.col(c).alias(f"_k_{c}") for c in by], *[c for c in other.columns if c not in by])
+    cond = [df[c].eqNullSafe(o[f"_k_{c}"]) for c in by]
+    return df.join(o, cond, how).drop(*[f"_k_{c}" for c in by])
+
+
+def sw_sample(df: DataFrame, by: Sequence[str], value: str, id_col: str, max_n: int = SW_MAX, oversample: float = 2.0) -> DataFrame:
     """At most ``max_n`` rows per segment: those with the smallest lower-case hex MD5 of the id.
 
-    The per-segment row limit is planned as a window group limit, so each map
-    task forwards at most ``max_n`` rows per segment.
+    MD5 order equals the order of its leading 48 bits wherever those differ, so
+    the rows whose prefix falls under a cut-off are exactly the first rows of
+    the segment in MD5 order.  The cut-off is set from the segment size to pass
+    about ``oversample * max_n`` rows; a segment where it passes fewer than it
+    needs keeps all its rows instead.  The window that numbers rows in MD5 order
+    then sees about ``oversample * max_n`` rows per segment, whatever the size
+    of the segment, instead of ``max_n`` rows from every map task.
     """
     by = _list(by)
-    kept = df.where(F.col(value).isNotNull()).select(*by, value, F.md5(F.col(id_col).cast("string")).alias("_h"))
+    full = float(2**48)
+    kept = df.where(F.col(value).isNotNull()).select(
+        *by, value, F.md5(F.col(id_col).cast("string")).alias("_h")
+    ).withColumn("_p", F.conv(F.substring("_h", 1, 12), 16, 10).cast("long"))
+    sizes = _grp(kept, by).agg(F.count(F.lit(1)).alias("_N"))
+    cut = F.when(F.col("_N") <= max_n, F.lit(full)).otherwise(F.least(F.lit(full), F.ceil(F.lit(oversample * max_n * full) / F.col("_N"))))
+    cuts = sizes.select(*by, "_N", cut.cast("long").alias("_cut"))
+    passed = _grp(_null_safe_join(kept, cuts, by, "inner").where(F.col("_p") < F.col("_cut")), by).agg(F.count(F.lit(1)).alias("_got"))
+    limits = _null_safe_join(cuts, passed, by, "left").select(
+        *by,
+        F.when(F.coalesce(F.col("_got"), F.lit(0)) >= F.least(F.col("_N"), F.lit(max_n)), F.col("_cut"))
+        .otherwise(F.lit(full).cast("long"))
+        .alias("_cut"),
+    )
+    cand = _null_safe_join(kept, limits, by, "inner").where(F.col("_p") < F.col("_cut")).drop("_p", "_cut")
     w = Window.partitionBy(*by).orderBy("_h") if by else Window.orderBy("_h")
-    return kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_n).drop("_rn")
+    return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_n).drop("_rn")
 
 
 def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, id_col: str, max_n: int = SW_MAX) -> DataFrame:

@@ -152,3 +152,22 @@ def test_normality_gate_branches(spark):
     assert got["normal"].is_normal and got["normal"].test == "shapiro"
     assert not got["skewed"].is_normal
     assert got["tiny"].test == "too_small" and got["tiny"].p_value is None and not got["tiny"].is_normal
+
+
+@pytest.mark.parametrize("oversample", [2.0, 0.01])
+def test_md5_sample_is_the_smallest_hashes_per_segment(spark, oversample):
+    import hashlib
+
+    # a large segment, a small one, a null segment and null values ride together
+    rows = [("big", f"b{i}", float(i % 97)) for i in range(20000)]
+    rows += [("small", f"s{i}", float(i)) for i in range(300)]
+    rows += [(None, f"n{i}", 1.0) for i in range(900)]
+    rows += [("big", "bnull", None), ("big", "b0", 0.0)]
+    df = spark.createDataFrame(rows, "seg string, id string, v double")
+    got = nrm.sw_sample(df, ["seg"], "v", "id", max_n=500, oversample=oversample).collect()
+    by_seg = {}
+    for r in got:
+        by_seg.setdefault(r.seg, []).append(r._h)
+    for seg in ("big", "small", None):
+        hashes = sorted(hashlib.md5(i.encode()).hexdigest() for s, i, v in rows if s == seg and v is not None)
+        assert sorted(by_seg[seg]) == hashes[:500], seg
