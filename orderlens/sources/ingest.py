@@ -138,28 +138,44 @@ def _first_order(flagged: DataFrame, rule: LoadRule) -> list[Column]:
     return order + [F.col(c).asc_nulls_first() for c in rule.names if c not in rule.key]
 
 
-def _ranked(raw: DataFrame, rule: LoadRule) -> DataFrame:
+def _prepared(raw: DataFrame, rule: LoadRule) -> DataFrame:
     if rule.first_by == "file" and not (FILE_COL in raw.columns and ROW_COL in raw.columns):
         raw = raw.withColumn("_arrival_seq", F.monotonically_increasing_id())
-    flagged = flag_rows(raw, rule)
-    flagged = flagged.withColumn("_valid", F.col(REASON).isNull())
-    # Valid rows are ranked among the valid rows of their key; rejected rows get no rank.
-    w = Window.partitionBy(*rule.key, "_valid").orderBy(*_first_order(flagged, rule))
-    return flagged.withColumn("_rank", F.when(F.col("_valid"), F.row_number().over(w)))
+    return flag_rows(raw, rule)
+
+
+def _ranked(flagged: DataFrame, rule: LoadRule) -> DataFrame:
+    """Valid rows numbered by arrival within their key.
+
+    Only valid rows enter the window: every key column is required, so no
+    valid row has a null key, and rejected rows (null keys among them, which
+    would all share one window partition) never reach the shuffle."""
+    valid = flagged.where(F.col(REASON).isNull())
+    w = Window.partitionBy(*rule.key).orderBy(*_first_order(flagged, rule))
+    return valid.withColumn("_rank", F.row_number().over(w))
 
 
 def load(raw: DataFrame, rule: LoadRule) -> LoadResult:
     """Lazy load: the loaded table, the rejected rows and a one-row audit."""
-    ranked = _ranked(raw, rule)
+    flagged = _prepared(raw, rule)
+    ranked = _ranked(flagged, rule)
     table = ranked.where(F.col("_rank") == 1).select(*rule.names)
-    rejects = flag_rows(raw, rule).where(F.col(REASON).isNotNull())
+    rejects = flagged.where(F.col(REASON).isNotNull())
     rejects = rejects.select(*[c for c in rejects.columns if not c.startswith("_")])
-    audit = ranked.agg(
+    read = flagged.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col(REASON).isNotNull()).alias("rows_rejected"),
+    )
+    kept = ranked.agg(
         F.count_if(F.col("_rank") > 1).alias("rows_duplicate"),
         F.count_if(F.col("_rank") == 1).alias("rows_loaded"),
-    ).select(F.lit(rule.target).alias("table_name"), "*")
+    )
+    one = F.lit(1).alias("_one")
+    audit = (
+        read.select("*", one)
+        .join(kept.select("*", one), "_one")
+        .select(F.lit(rule.target).alias("table_name"), "rows_read", "rows_rejected", "rows_duplicate", "rows_loaded")
+    )
     return LoadResult(rule, table, rejects, audit)
 
 
