@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators import facts as facts_ops
 from orderlens.operators import normality as nrm
 from orderlens.operators import summaries as sm
 from orderlens.operators.ranks import midranks
@@ -80,3 +81,41 @@ def ticket_kde(spark: SparkSession, source_dir: str, points: int = 1000) -> Data
     """Gaussian kernel density of ticket per category (all-status facts) on a 1,000-point grid."""
     fa = workspace(spark, source_dir).facts_all()
     return sm.kde(fa, "product_category", VALUE, points)
+
+
+TICKET_MIDRANKS_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT order_id, order_ticket,
+       (rank() OVER (ORDER BY order_ticket) - 1 + (count(*) OVER (PARTITION BY order_ticket) + 1) / 2.0)::DOUBLE AS midrank
+FROM facts WHERE order_ticket IS NOT NULL
+"""
+
+TICKET_HISTOGRAM_SQL = facts_ops.ORDER_FACTS_SQL + """
+, st AS (
+  SELECT customer_state, min(order_ticket) AS mn, max(order_ticket) AS mx, count(*) AS total,
+         (max(order_ticket) - min(order_ticket)) / 30 AS w
+  FROM facts WHERE customer_state IS NOT NULL AND order_ticket IS NOT NULL GROUP BY customer_state),
+grid AS (SELECT st.*, r.b FROM st CROSS JOIN range(1, 31) AS r(b))
+SELECT g.customer_state, g.b::INTEGER AS bin, g.mn + (g.b - 1) * g.w AS lo,
+       CASE WHEN g.b = 30 OR g.w = 0 THEN g.mx ELSE g.mn + g.b * g.w END AS hi,
+       count(f.order_ticket)::BIGINT AS n,
+       CASE WHEN g.w > 0 THEN count(f.order_ticket) / (g.total * g.w) END AS density
+FROM grid g
+LEFT JOIN facts f ON f.customer_state = g.customer_state AND (
+  (g.w = 0 AND g.b = 1)
+  OR (g.w > 0 AND f.order_ticket >= g.mn + (g.b - 1) * g.w AND (g.b = 30 OR f.order_ticket < g.mn + g.b * g.w)))
+GROUP BY g.customer_state, g.b, g.mn, g.mx, g.w, g.total
+"""
+
+TICKET_BOX_STATS_SQL = facts_ops.ORDER_FACTS_SQL + """
+, q AS (
+  SELECT customer_state, count(*)::BIGINT AS n, quantile_cont(order_ticket, 0.25) AS q1,
+         quantile_cont(order_ticket, 0.5) AS median, quantile_cont(order_ticket, 0.75) AS q3
+  FROM facts WHERE customer_state IS NOT NULL AND order_ticket IS NOT NULL GROUP BY customer_state)
+SELECT q.customer_state, q.n, q.q1, q.median, q.q3,
+       min(f.order_ticket) FILTER (WHERE f.order_ticket >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(f.order_ticket) FILTER (WHERE f.order_ticket <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE f.order_ticket < q.q1 - 1.5 * (q.q3 - q.q1)
+                        OR f.order_ticket > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS n_outliers
+FROM q JOIN facts f USING (customer_state)
+GROUP BY q.customer_state, q.n, q.q1, q.median, q.q3
+"""

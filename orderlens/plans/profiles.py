@@ -397,3 +397,88 @@ SELECT count(*)::BIGINT AS n, count(DISTINCT n_items)::BIGINT AS n_distinct,
        quantile_cont(n_items::DOUBLE, 0.5) AS median, avg(n_items::DOUBLE) AS mean, stddev_samp(n_items::DOUBLE) AS std
 FROM facts
 """
+
+PAYMENT_ROLLUP_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT p.order_id, m.payment_type, avg(p.payment_installments::DOUBLE) AS payment_installments,
+       sum(p.payment_value::DECIMAL(18,2))::DOUBLE AS payment_value, count(*)::BIGINT AS n_payments
+FROM payments_l p LEFT JOIN pay_mode m USING (order_id)
+GROUP BY p.order_id, m.payment_type
+"""
+
+FACT_CARDINALITY_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT count(*)::BIGINT AS n_orders, count(DISTINCT customer_state)::BIGINT AS n_states,
+       count(DISTINCT product_category)::BIGINT AS n_categories, count(DISTINCT payment_type)::BIGINT AS n_payment_types,
+       (SELECT count(DISTINCT c.customer_unique_id) FROM facts f JOIN orders_l o USING (order_id)
+        JOIN customers_l c ON c.customer_id = o.customer_id)::BIGINT AS n_persons
+FROM facts
+"""
+
+MOMENTS_BY_STATE_SQL = facts_ops.ORDER_FACTS_SQL + """
+, xs AS (
+  SELECT customer_state, order_ticket::DOUBLE AS x, avg(order_ticket::DOUBLE) OVER (PARTITION BY customer_state) AS mu
+  FROM facts WHERE customer_state IS NOT NULL AND order_ticket IS NOT NULL)
+SELECT customer_state, count(*)::BIGINT AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, min(x) AS min, max(x) AS max,
+       max(x) - min(x) AS range, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3, stddev_pop(x) AS std_pop,
+       CASE WHEN avg((x - mu) ^ 2) > 0 THEN avg((x - mu) ^ 3) / avg((x - mu) ^ 2) ^ 1.5 END AS skewness,
+       CASE WHEN avg((x - mu) ^ 2) > 0 THEN avg((x - mu) ^ 4) / avg((x - mu) ^ 2) ^ 2 - 3 END AS kurtosis
+FROM xs GROUP BY customer_state
+"""
+
+TOP_CATEGORIES_PER_STATE_SQL = facts_ops.ORDER_FACTS_SQL + """
+, top_states AS (
+  SELECT customer_state FROM (
+    SELECT customer_state, row_number() OVER (ORDER BY count(*) DESC, customer_state) AS rn
+    FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state)
+  WHERE rn <= 8),
+cells AS (
+  SELECT f.customer_state, f.product_category, count(*)::BIGINT AS n, avg(f.order_ticket) AS mean,
+         stddev_samp(f.order_ticket) AS std,
+         row_number() OVER (PARTITION BY f.customer_state ORDER BY count(*) DESC, f.product_category) AS rank
+  FROM facts f JOIN top_states USING (customer_state)
+  WHERE f.product_category IS NOT NULL GROUP BY f.customer_state, f.product_category)
+SELECT customer_state, product_category, rank::INTEGER AS rank, n, mean, std
+FROM cells WHERE rank <= 6 AND n >= 10
+"""
+
+SEASON_CATEGORY_MATRIX_SQL = facts_ops.ORDER_FACTS_SQL + """
+, top6 AS (
+  SELECT product_category FROM (
+    SELECT product_category, row_number() OVER (ORDER BY count(*) DESC, product_category) AS rn
+    FROM facts WHERE product_category IS NOT NULL GROUP BY product_category)
+  WHERE rn <= 6),
+seasons(season) AS (VALUES ('dia_das_maes'), ('dia_dos_pais'), ('dia_das_criancas'), ('natal'), ('normal')),
+tagged AS (
+  SELECT product_category, order_ticket,
+         CASE WHEN order_date IS NULL THEN NULL
+              WHEN month(order_date) * 100 + day(order_date) BETWEEN 1215 AND 1225 THEN 'natal'
+              WHEN month(order_date) * 100 + day(order_date) BETWEEN 1002 AND 1012 THEN 'dia_das_criancas'
+              WHEN month(order_date) * 100 + day(order_date) BETWEEN 802 AND 812 THEN 'dia_dos_pais'
+              WHEN month(order_date) * 100 + day(order_date) BETWEEN 428 AND 508 THEN 'dia_das_maes'
+              ELSE 'normal' END AS season
+  FROM facts)
+SELECT t.product_category, s.season, count(x.order_ticket)::BIGINT AS n, coalesce(avg(x.order_ticket), 0.0) AS mean_ticket
+FROM top6 t CROSS JOIN seasons s
+LEFT JOIN tagged x ON x.product_category = t.product_category AND x.season = s.season
+GROUP BY t.product_category, s.season
+"""
+
+FACTOR_CELL_COVERAGE_SQL = facts_ops.ORDER_FACTS_SQL + """
+, slotted AS (
+  SELECT customer_state, product_category,
+         CASE WHEN hour(order_date) <= 5 THEN 'Madrugada' WHEN hour(order_date) <= 11 THEN 'Manhã'
+              WHEN hour(order_date) <= 17 THEN 'Tarde' ELSE 'Noite' END AS slot
+  FROM facts WHERE order_date IS NOT NULL),
+cells AS (SELECT customer_state, product_category, slot, count(*) AS n FROM slotted GROUP BY ALL)
+SELECT ((SELECT count(DISTINCT customer_state) FROM slotted) * (SELECT count(DISTINCT product_category) FROM slotted)
+        * (SELECT count(DISTINCT slot) FROM slotted))::BIGINT AS possible_cells,
+       count(*)::BIGINT AS observed_cells, count(*) FILTER (WHERE n >= 5)::BIGINT AS cells_5,
+       sum(n) / count(*) AS mean_rows
+FROM cells
+"""
+
+CATEGORY_LIST_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT position::INTEGER AS position, c.product_category_name, t.product_category_name_english AS english
+FROM (SELECT product_category_name, row_number() OVER (ORDER BY product_category_name) AS position
+      FROM (SELECT DISTINCT product_category_name FROM products_l WHERE product_category_name IS NOT NULL)) c
+LEFT JOIN translation_l t USING (product_category_name)
+"""
