@@ -152,3 +152,189 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_orders(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` loaded orders by order id."""
     return preview(workspace(spark, source_dir).table("orders"), "order_id", n)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+# A product measure as loaded: blank gives NULL, an integer text ('40', '40.0') its value.
+_MEASURES = [
+    ("product_name_lenght", "product_name_length"),
+    ("product_description_lenght", "product_description_length"),
+    ("product_photos_qty", "product_photos_qty"),
+    ("product_weight_g", "product_weight_g"),
+    ("product_length_cm", "product_length_cm"),
+    ("product_height_cm", "product_height_cm"),
+    ("product_width_cm", "product_width_cm"),
+]
+
+
+def _measure_value(raw: str) -> str:
+    return f"CASE WHEN trim({raw}) = '' THEN NULL ELSE TRY_CAST(regexp_extract(trim({raw}), '^([+-]?[0-9]+)', 1) AS INTEGER) END"
+
+
+def _measure_bad(raw: str) -> str:
+    return (
+        f"({raw} IS NOT NULL AND trim({raw}) <> '' AND NOT coalesce(regexp_matches(trim({raw}), '^[+-]?[0-9]+(\\.0*)?$') "
+        f"AND TRY_CAST(regexp_extract(trim({raw}), '^([+-]?[0-9]+)', 1) AS HUGEINT) BETWEEN -2147483648 AND 2147483647, false))"
+    )
+
+
+# The nine tables as the load rules leave them: rejected rows dropped, then the first
+# arrival per key (ties broken by the other columns, nulls first), NaN read as NULL.
+LOADED_TABLES_SQL = f"""
+WITH
+orders_v AS (
+  SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+         order_delivered_customer_date, order_estimated_delivery_date,
+         row_number() OVER (PARTITION BY order_id ORDER BY ingested_at NULLS LAST, customer_id NULLS FIRST,
+           order_status NULLS FIRST, order_purchase_timestamp NULLS FIRST, order_approved_at NULLS FIRST,
+           order_delivered_carrier_date NULLS FIRST, order_delivered_customer_date NULLS FIRST,
+           order_estimated_delivery_date NULLS FIRST) AS rn
+  FROM purchases
+  WHERE order_id IS NOT NULL AND length(order_id) <= 50 AND coalesce(length(customer_id), 0) <= 50
+    AND coalesce(length(order_status), 0) <= 50),
+order_items_v AS (
+  SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date,
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         CASE WHEN isnan(freight_value) THEN NULL ELSE freight_value END AS freight_value,
+         row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY ingested_at NULLS LAST, product_id NULLS FIRST,
+           seller_id NULLS FIRST, shipping_limit_date NULLS FIRST, price NULLS FIRST, freight_value NULLS FIRST) AS rn
+  FROM purchase_items
+  WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND length(order_id) <= 50
+    AND coalesce(length(product_id), 0) <= 50 AND coalesce(length(seller_id), 0) <= 50),
+payments_v AS (
+  SELECT order_id, payment_sequential, payment_type, payment_installments,
+         CASE WHEN isnan(payment_value) THEN NULL ELSE payment_value END AS payment_value,
+         row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY ingested_at NULLS LAST,
+           payment_type NULLS FIRST, payment_installments NULLS FIRST, payment_value NULLS FIRST) AS rn
+  FROM payments
+  WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL AND length(order_id) <= 50
+    AND coalesce(length(payment_type), 0) <= 50),
+reviews_v AS (
+  SELECT review_id, order_id, review_score, review_comment_title, review_comment_message, review_creation_date,
+         review_answer_timestamp,
+         row_number() OVER (PARTITION BY review_id ORDER BY ingested_at NULLS LAST, order_id NULLS FIRST,
+           review_score NULLS FIRST, review_comment_title NULLS FIRST, review_comment_message NULLS FIRST,
+           review_creation_date NULLS FIRST, review_answer_timestamp NULLS FIRST) AS rn
+  FROM reviews
+  WHERE review_id IS NOT NULL AND length(review_id) <= 50 AND coalesce(length(order_id), 0) <= 50),
+customers_v AS (
+  SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
+         row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at NULLS LAST, customer_unique_id NULLS FIRST,
+           customer_zip_code_prefix NULLS FIRST, customer_city NULLS FIRST, customer_state NULLS FIRST) AS rn
+  FROM buyers
+  WHERE customer_id IS NOT NULL AND length(customer_id) <= 50 AND coalesce(length(customer_unique_id), 0) <= 50
+    AND coalesce(length(customer_zip_code_prefix), 0) <= 10 AND coalesce(length(customer_city), 0) <= 100
+    AND coalesce(length(customer_state), 0) <= 100),
+sellers_v AS (
+  SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state,
+         row_number() OVER (PARTITION BY seller_id ORDER BY ingested_at NULLS LAST, seller_zip_code_prefix NULLS FIRST,
+           seller_city NULLS FIRST, seller_state NULLS FIRST) AS rn
+  FROM shops
+  WHERE seller_id IS NOT NULL AND length(seller_id) <= 50 AND coalesce(length(seller_zip_code_prefix), 0) <= 10
+    AND coalesce(length(seller_city), 0) <= 100 AND coalesce(length(seller_state), 0) <= 100),
+products_p AS (
+  SELECT product_id, product_category_name, ingested_at,
+         {", ".join(f"{_measure_value(raw)} AS {name}" for raw, name in _MEASURES)}
+  FROM products
+  WHERE product_id IS NOT NULL AND length(product_id) <= 50 AND coalesce(length(product_category_name), 0) <= 100
+    AND NOT ({" OR ".join(_measure_bad(raw) for raw, _ in _MEASURES)})),
+products_v AS (
+  SELECT * EXCLUDE (ingested_at),
+         row_number() OVER (PARTITION BY product_id ORDER BY ingested_at NULLS LAST, product_category_name NULLS FIRST,
+           {", ".join(f"{name} NULLS FIRST" for _, name in _MEASURES)}) AS rn
+  FROM products_p),
+geolocation_v AS (
+  SELECT geolocation_zip_code_prefix AS zip_code_prefix,
+         CASE WHEN isnan(geolocation_lat) THEN NULL ELSE geolocation_lat END AS lat,
+         CASE WHEN isnan(geolocation_lng) THEN NULL ELSE geolocation_lng END AS lng,
+         geolocation_city AS city, geolocation_state AS state,
+         row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY pos) AS rn
+  FROM (SELECT *, row_number() OVER () AS pos FROM zip_geo)
+  WHERE geolocation_zip_code_prefix IS NOT NULL AND length(geolocation_zip_code_prefix) <= 10
+    AND coalesce(length(geolocation_city), 0) <= 100 AND coalesce(length(geolocation_state), 0) <= 100),
+category_translation_v AS (
+  SELECT product_category_name, product_category_name_english,
+         row_number() OVER (PARTITION BY product_category_name ORDER BY pos) AS rn
+  FROM (SELECT *, row_number() OVER () AS pos FROM category_names)
+  WHERE product_category_name IS NOT NULL AND length(product_category_name) <= 100),
+orders_t AS (SELECT * EXCLUDE (rn) FROM orders_v WHERE rn = 1),
+order_items_t AS (SELECT * EXCLUDE (rn) FROM order_items_v WHERE rn = 1),
+payments_t AS (SELECT * EXCLUDE (rn) FROM payments_v WHERE rn = 1),
+reviews_t AS (SELECT * EXCLUDE (rn) FROM reviews_v WHERE rn = 1),
+customers_t AS (SELECT * EXCLUDE (rn) FROM customers_v WHERE rn = 1),
+sellers_t AS (SELECT * EXCLUDE (rn) FROM sellers_v WHERE rn = 1),
+products_t AS (SELECT * EXCLUDE (rn) FROM products_v WHERE rn = 1),
+geolocation_t AS (SELECT * EXCLUDE (rn) FROM geolocation_v WHERE rn = 1),
+category_translation_t AS (SELECT * EXCLUDE (rn) FROM category_translation_v WHERE rn = 1)
+"""
+
+INGEST_PURCHASES_SQL = LOADED_TABLES_SQL + "SELECT * FROM orders_t"
+INGEST_PURCHASE_ITEMS_SQL = LOADED_TABLES_SQL + "SELECT * FROM order_items_t"
+INGEST_PAYMENTS_SQL = LOADED_TABLES_SQL + "SELECT * FROM payments_t"
+INGEST_REVIEWS_SQL = LOADED_TABLES_SQL + "SELECT * FROM reviews_t"
+INGEST_BUYERS_SQL = LOADED_TABLES_SQL + "SELECT * FROM customers_t"
+INGEST_SHOPS_SQL = LOADED_TABLES_SQL + "SELECT * FROM sellers_t"
+INGEST_PRODUCTS_SQL = LOADED_TABLES_SQL + "SELECT * FROM products_t"
+INGEST_ZIP_GEO_SQL = LOADED_TABLES_SQL + "SELECT * FROM geolocation_t"
+INGEST_CATEGORY_NAMES_SQL = LOADED_TABLES_SQL + "SELECT * FROM category_translation_t"
+
+LOAD_ALL_TABLES_SQL = LOADED_TABLES_SQL + """
+, counts(table_name, rows_read, rows_valid, rows_loaded) AS (
+  SELECT 'orders', (SELECT count(*) FROM purchases), (SELECT count(*) FROM orders_v), (SELECT count(*) FROM orders_t)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM purchase_items), (SELECT count(*) FROM order_items_v),
+    (SELECT count(*) FROM order_items_t)
+  UNION ALL SELECT 'payments', (SELECT count(*) FROM payments), (SELECT count(*) FROM payments_v),
+    (SELECT count(*) FROM payments_t)
+  UNION ALL SELECT 'reviews', (SELECT count(*) FROM reviews), (SELECT count(*) FROM reviews_v),
+    (SELECT count(*) FROM reviews_t)
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM buyers), (SELECT count(*) FROM customers_v),
+    (SELECT count(*) FROM customers_t)
+  UNION ALL SELECT 'sellers', (SELECT count(*) FROM shops), (SELECT count(*) FROM sellers_v),
+    (SELECT count(*) FROM sellers_t)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM products_v),
+    (SELECT count(*) FROM products_t)
+  UNION ALL SELECT 'geolocation', (SELECT count(*) FROM zip_geo), (SELECT count(*) FROM geolocation_v),
+    (SELECT count(*) FROM geolocation_t)
+  UNION ALL SELECT 'category_translation', (SELECT count(*) FROM category_names),
+    (SELECT count(*) FROM category_translation_v), (SELECT count(*) FROM category_translation_t))
+SELECT table_name, rows_read::BIGINT AS rows_read, (rows_read - rows_valid)::BIGINT AS rows_rejected,
+       (rows_valid - rows_loaded)::BIGINT AS rows_duplicate, rows_loaded::BIGINT AS rows_loaded
+FROM counts
+"""
+
+FK_ORPHAN_AUDIT_SQL = LOADED_TABLES_SQL + """
+, rel(relationship, k, parent_k) AS (
+  SELECT 'sellers.seller_zip_code_prefix->geolocation.zip_code_prefix', s.seller_zip_code_prefix, g.zip_code_prefix
+  FROM sellers_t s LEFT JOIN geolocation_t g ON g.zip_code_prefix = s.seller_zip_code_prefix
+  UNION ALL
+  SELECT 'customers.customer_zip_code_prefix->geolocation.zip_code_prefix', c.customer_zip_code_prefix, g.zip_code_prefix
+  FROM customers_t c LEFT JOIN geolocation_t g ON g.zip_code_prefix = c.customer_zip_code_prefix
+  UNION ALL
+  SELECT 'orders.customer_id->customers.customer_id', o.customer_id, c.customer_id
+  FROM orders_t o LEFT JOIN customers_t c ON c.customer_id = o.customer_id
+  UNION ALL
+  SELECT 'order_items.order_id->orders.order_id', i.order_id, o.order_id
+  FROM order_items_t i LEFT JOIN orders_t o ON o.order_id = i.order_id
+  UNION ALL
+  SELECT 'order_items.product_id->products.product_id', i.product_id, p.product_id
+  FROM order_items_t i LEFT JOIN products_t p ON p.product_id = i.product_id
+  UNION ALL
+  SELECT 'order_items.seller_id->sellers.seller_id', i.seller_id, s.seller_id
+  FROM order_items_t i LEFT JOIN sellers_t s ON s.seller_id = i.seller_id
+  UNION ALL
+  SELECT 'reviews.order_id->orders.order_id', r.order_id, o.order_id
+  FROM reviews_t r LEFT JOIN orders_t o ON o.order_id = r.order_id
+  UNION ALL
+  SELECT 'payments.order_id->orders.order_id', p.order_id, o.order_id
+  FROM payments_t p LEFT JOIN orders_t o ON o.order_id = p.order_id)
+SELECT relationship, count(k)::BIGINT AS child_rows,
+       count(k) FILTER (WHERE parent_k IS NULL)::BIGINT AS orphan_rows,
+       count(DISTINCT k) FILTER (WHERE parent_k IS NULL)::BIGINT AS orphan_keys
+FROM rel GROUP BY relationship
+"""
+
+PREVIEW_ORDERS_SQL = LOADED_TABLES_SQL + """
+SELECT row_number() OVER (ORDER BY order_id)::INTEGER AS position, *
+FROM (SELECT * FROM orders_t ORDER BY order_id LIMIT 5)
+"""
