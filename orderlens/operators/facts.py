@@ -102,7 +102,7 @@ def order_facts(
     facts = kept.groupBy("order_id").agg(
         F.first("customer_state").alias("customer_state"),
         money_sum("price").alias("order_ticket"),
-        money_sum("freight_value").alias("freight_value"),
+        F.coalesce(money_sum("freight_value"), F.lit(0.0)).alias("freight_value"),
         F.count(F.lit(1)).alias("n_items"),
         F.mode("category_english", True).alias("product_category"),
         F.min("order_purchase_timestamp").alias("order_date"),
@@ -126,11 +126,12 @@ def order_facts(
 def order_facts_all(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Category-profile facts: any order status, no price cap, filtered after the roll-up.
 
-    Items without a category still count in the sums of a kept order.
+    Items without a category still count in the sums of a kept order; an order
+    whose prices or freights are all null sums to 0.
     """
     rolled = categorised_items(items, products, translation).groupBy("order_id").agg(
         F.coalesce(money_sum("price"), F.lit(0.0)).alias("order_ticket"),
-        money_sum("freight_value").alias("freight_value"),
+        F.coalesce(money_sum("freight_value"), F.lit(0.0)).alias("freight_value"),
         F.count(F.lit(1)).alias("n_items"),
         F.mode("category_english", True).alias("product_category"),
     )

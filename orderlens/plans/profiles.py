@@ -13,6 +13,7 @@ from orderlens.operators.ranks import join_by, quantiles
 from orderlens.operators.summaries import describe
 from orderlens.plans.common import one_row_join, tag_groups, top_groups
 from orderlens.plans.context import workspace
+from orderlens.plans.loading import LOADED_TABLES_SQL
 
 VALUE = "order_ticket"
 MEASURES = ["order_ticket", "freight_ratio", "n_items"]
@@ -482,3 +483,93 @@ FROM (SELECT product_category_name, row_number() OVER (ORDER BY product_category
       FROM (SELECT DISTINCT product_category_name FROM products_l WHERE product_category_name IS NOT NULL)) c
 LEFT JOIN translation_l t USING (product_category_name)
 """
+
+ORDER_FACTS_ALL_SQL = LOADED_TABLES_SQL + """
+, cat AS (
+  SELECT i.order_id, i.price, i.freight_value, t.product_category_name_english AS category
+  FROM order_items_t i
+  LEFT JOIN products_t p ON p.product_id = i.product_id
+  LEFT JOIN category_translation_t t ON t.product_category_name = p.product_category_name),
+modes AS (
+  SELECT order_id, category FROM (
+    SELECT order_id, category, row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, category) AS rn
+    FROM cat WHERE category IS NOT NULL GROUP BY order_id, category)
+  WHERE rn = 1),
+agg AS (
+  SELECT order_id, coalesce(sum(price::DECIMAL(18,2)), 0)::DOUBLE AS order_ticket,
+         coalesce(sum(freight_value::DECIMAL(18,2)), 0)::DOUBLE AS freight_value, count(*)::BIGINT AS n_items
+  FROM cat GROUP BY order_id)
+SELECT a.order_id, a.order_ticket, a.freight_value, a.n_items, m.category AS product_category,
+       least(1.0, greatest(0.0, a.freight_value / a.order_ticket)) AS freight_ratio
+FROM agg a JOIN modes m USING (order_id)
+WHERE a.order_ticket > 0 AND a.freight_value >= 0 AND a.n_items > 0
+"""
+
+QUALITY_FUNNEL_SQL = facts_ops.ORDER_FACTS_SQL + """
+, staged AS (
+  SELECT o.order_id IS NOT NULL AS has_order, o.order_status, i.price, i.freight_value, c.customer_state,
+         t.product_category_name_english AS category
+  FROM items_l i
+  LEFT JOIN orders_l o ON o.order_id = i.order_id
+  LEFT JOIN customers_l c ON c.customer_id = o.customer_id
+  LEFT JOIN products_l p ON p.product_id = i.product_id
+  LEFT JOIN translation_l t ON t.product_category_name = p.product_category_name),
+flags AS (
+  SELECT has_order AS s2,
+         has_order AND coalesce(order_status = 'delivered', false) AS s3,
+         has_order AND coalesce(order_status = 'delivered', false) AND price IS NOT NULL AND freight_value IS NOT NULL AS s4,
+         has_order AND coalesce(order_status = 'delivered', false) AND price IS NOT NULL AND freight_value IS NOT NULL
+           AND price > 0 AND price <= 10000 AND freight_value >= 0 AS s5,
+         has_order AND coalesce(order_status = 'delivered', false) AND price IS NOT NULL AND freight_value IS NOT NULL
+           AND price > 0 AND price <= 10000 AND freight_value >= 0 AND category IS NOT NULL
+           AND customer_state IS NOT NULL AS s6
+  FROM staged),
+stages(stage_no, stage, grain, rows) AS (
+  SELECT 1, 'items_loaded', 'item', (SELECT count(*) FROM items_l)
+  UNION ALL SELECT 2, 'items_with_order', 'item', (SELECT count(*) FILTER (WHERE s2) FROM flags)
+  UNION ALL SELECT 3, 'items_delivered', 'item', (SELECT count(*) FILTER (WHERE s3) FROM flags)
+  UNION ALL SELECT 4, 'items_priced', 'item', (SELECT count(*) FILTER (WHERE s4) FROM flags)
+  UNION ALL SELECT 5, 'items_in_range', 'item', (SELECT count(*) FILTER (WHERE s5) FROM flags)
+  UNION ALL SELECT 6, 'items_categorised', 'item', (SELECT count(*) FILTER (WHERE s6) FROM flags)
+  UNION ALL SELECT 7, 'orders_loaded', 'order', (SELECT count(*) FROM orders_l)
+  UNION ALL SELECT 8, 'orders_delivered', 'order', (SELECT count(*) FROM orders_l WHERE order_status = 'delivered')
+  UNION ALL SELECT 9, 'orders_final', 'order', (SELECT count(*) FROM facts))
+SELECT stage_no::INTEGER AS stage_no, stage, grain, rows::BIGINT AS rows,
+       rows / first_value(rows) OVER (PARTITION BY grain ORDER BY stage_no) AS retention
+FROM stages
+"""
+
+ORDER_FEATURES_SQL = facts_ops.ORDER_FACTS_SQL + """
+, thresholds AS (
+  SELECT quantile_cont(order_ticket, 0.75) AS q_ticket, quantile_cont(freight_value, 0.75) AS q_freight FROM facts)
+SELECT order_id, day(order_date)::INTEGER AS day, month(order_date)::INTEGER AS month, year(order_date)::INTEGER AS year,
+       hour(order_date)::INTEGER AS hour, (isodow(order_date) - 1)::INTEGER AS weekday,
+       CASE WHEN order_date IS NULL THEN NULL WHEN isodow(order_date) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN order_date IS NULL THEN NULL WHEN day(order_date) BETWEEN 5 AND 9 THEN 1 ELSE 0 END AS post_salary,
+       CASE WHEN order_date IS NULL THEN NULL WHEN hour(order_date) <= 5 THEN 'Madrugada'
+            WHEN hour(order_date) <= 11 THEN 'Manhã' WHEN hour(order_date) <= 17 THEN 'Tarde' ELSE 'Noite' END AS time_slot,
+       (hour(order_date) // 3)::INTEGER AS slot3,
+       CASE WHEN customer_state IN ('AC', 'AP', 'AM', 'PA', 'RO', 'RR', 'TO') THEN 'Norte'
+            WHEN customer_state IN ('AL', 'BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE') THEN 'Nordeste'
+            WHEN customer_state IN ('DF', 'GO', 'MT', 'MS') THEN 'Centro-Oeste'
+            WHEN customer_state IN ('ES', 'MG', 'RJ', 'SP') THEN 'Sudeste'
+            WHEN customer_state IN ('PR', 'RS', 'SC') THEN 'Sul' ELSE 'Outros' END AS region,
+       CASE WHEN order_date IS NULL THEN NULL
+            WHEN month(order_date) * 100 + day(order_date) BETWEEN 1215 AND 1225 THEN 'natal'
+            WHEN month(order_date) * 100 + day(order_date) BETWEEN 1002 AND 1012 THEN 'dia_das_criancas'
+            WHEN month(order_date) * 100 + day(order_date) BETWEEN 802 AND 812 THEN 'dia_dos_pais'
+            WHEN month(order_date) * 100 + day(order_date) BETWEEN 428 AND 508 THEN 'dia_das_maes'
+            ELSE 'normal' END AS season,
+       order_ticket / n_items AS ticket_per_item,
+       (n_items > 1)::INTEGER AS multiple_items,
+       (order_ticket > q_ticket)::INTEGER AS high_ticket,
+       (freight_value > q_freight)::INTEGER AS high_freight
+FROM facts CROSS JOIN thresholds
+"""
+
+TOP_ITEM_CATEGORY_SQL = facts_ops.ORDER_FACTS_SQL + """
+SELECT order_id, category AS top_category, price AS top_price FROM (
+  SELECT order_id, category, price, row_number() OVER (PARTITION BY order_id ORDER BY price DESC, category) AS rn
+  FROM kept)
+WHERE rn = 1
+"""

@@ -311,3 +311,11 @@ FROM (SELECT customer_state, count(*)::BIGINT AS n, round_even(avg(order_ticket)
              round_even(avg(freight_ratio), 4) AS mean_freight_ratio
       FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state HAVING count(*) >= 100)
 """
+
+ITEMS_TICKET_SCATTER_SQL = facts_ops.ORDER_FACTS_SQL + """
+, trimmed AS (SELECT n_items, order_ticket FROM facts WHERE n_items <= 10 AND order_ticket <= 1000),
+line AS (SELECT regr_slope(order_ticket, n_items::DOUBLE) AS slope, regr_intercept(order_ticket, n_items::DOUBLE) AS intercept
+         FROM trimmed)
+SELECT n_items, order_ticket, count(*)::BIGINT AS n, any_value(intercept) + any_value(slope) * n_items AS trend
+FROM trimmed CROSS JOIN line GROUP BY n_items, order_ticket
+"""
