@@ -131,7 +131,10 @@ def kde(df: DataFrame, seg: str, value: str, points: int = 1000) -> DataFrame:
     """Gaussian kernel density per segment on ``points`` grid points reaching half a range past
     each end; bandwidth s n^(-1/5) with the sample std s.
 
-    Each task adds up the kernels of its own rows on every grid point
+    Rows are first reduced to counts per distinct (segment, value), which
+    Spark combines before the shuffle, so the kernel work grows with distinct
+    values (money amounts repeat heavily) rather than with rows.  Each task
+    adds up the count-weighted kernels of its values on every grid point
     (vectorised in NumPy), and Spark sums the partial curves per (segment,
     point), so no segment is gathered into one task.
     """
@@ -144,9 +147,10 @@ def kde(df: DataFrame, seg: str, value: str, points: int = 1000) -> DataFrame:
         "_lo", F.col("_min") - (F.col("_max") - F.col("_min")) / 2
     ).withColumn("_hi", F.col("_max") + (F.col("_max") - F.col("_min")) / 2)
     # One row per segment; the number of segments is the number of categories.
-    j = kept.select(F.col(seg).cast("string").alias("_seg"), v.alias("_x")).join(
-        F.broadcast(st.select(F.col(seg).cast("string").alias("_seg"), "_h", "_lo", "_hi")), "_seg"
+    counts = kept.groupBy(F.col(seg).cast("string").alias("_seg"), v.alias("_x")).agg(
+        F.count(F.lit(1)).cast("double").alias("_w")
     )
+    j = counts.join(F.broadcast(st.select(F.col(seg).cast("string").alias("_seg"), "_h", "_lo", "_hi")), "_seg")
 
     def partial_curves(batches):
         acc: dict[str, np.ndarray] = {}
@@ -158,11 +162,12 @@ def kde(df: DataFrame, seg: str, value: str, points: int = 1000) -> DataFrame:
                     grids[key] = (np.linspace(float(g["_lo"].iloc[0]), float(g["_hi"].iloc[0]), points), h)
                 grid, _ = grids[key]
                 xs = g["_x"].to_numpy()
+                ws = g["_w"].to_numpy()
                 total = acc.get(key)
                 for start in range(0, len(xs), 2048):
                     chunk = xs[start : start + 2048]
                     z = (grid[None, :] - chunk[:, None]) / h
-                    s = np.exp(-0.5 * z * z).sum(axis=0)
+                    s = (np.exp(-0.5 * z * z) * ws[start : start + 2048, None]).sum(axis=0)
                     total = s if total is None else total + s
                 acc[key] = total
         for key, total in acc.items():

@@ -47,9 +47,13 @@ def test_qq_points_positions(spark):
     assert [r.value for r in rows] == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
-def test_kde_matches_direct_sum(spark):
+@pytest.mark.parametrize("decimals", [None, 0])
+def test_kde_matches_direct_sum(spark, decimals):
     rng = np.random.default_rng(3)
     x = rng.gamma(2.0, 10.0, 300)
+    if decimals is not None:
+        # whole numbers: many tied values, each weighted by its count
+        x = np.round(x, decimals)
     rows = sm.kde(_df(spark, x).repartition(5), "seg", "v", points=50).orderBy("point").collect()
     s = x.std(ddof=1)
     h = s * len(x) ** (-0.2)
