@@ -180,7 +180,25 @@ def _key(by: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in by]))
 
 
-def weibull_shapes(df: DataFrame, by: Sequence[str], value: str, stats: DataFrame, grid: int = 32, passes: int = 7) -> DataFrame:
+def value_weights(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """(by..., _x, _c): the non-null values with their counts, for the repeated Weibull passes.
+
+    With a checkpoint folder in the session, values are reduced to counts per
+    distinct value (combined before the shuffle) and the result is checkpointed,
+    so every pass scans that written table, which grows with distinct values
+    rather than rows.  Without one, each row is its own weight-1 value.
+    """
+    by = _list(by)
+    kept = df.where(F.col(value).isNotNull())
+    x = F.col(value).cast("double").alias("_x")
+    if kept.sparkSession.sparkContext.getCheckpointDir():
+        return kept.groupBy(*by, x).agg(F.count(F.lit(1)).cast("double").alias("_c")).checkpoint()
+    return kept.select(*by, x, F.lit(1.0).alias("_c"))
+
+
+def weibull_shapes(
+    df: DataFrame, by: Sequence[str], value: str, stats: DataFrame, grid: int = 32, passes: int = 7, weights: DataFrame | None = None
+) -> DataFrame:
     """Weibull shape c per segment solving sum(y^c ln y)/sum(y^c) - 1/c = mean(ln y), y = x / max.
 
     The left side minus the right is increasing in c.  Each pass evaluates it
@@ -190,7 +208,7 @@ def weibull_shapes(df: DataFrame, by: Sequence[str], value: str, stats: DataFram
     by = _list(by)
     pos = stats.where((F.col("n_nonpos") == 0) & (F.col("n") > 1) & (F.col("max") > F.col("min")))
     brackets = pos.select(*by, F.lit(math.log(1e-3)).alias("_lo"), F.lit(math.log(1e3)).alias("_hi"), "max", "mean_log")
-    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
+    data = weights if weights is not None else value_weights(df, by, value)
     for _ in range(passes):
         j = join_by(data, brackets, by)
         ly = F.log(F.col("_x") / F.col("max"))
@@ -198,7 +216,7 @@ def weibull_shapes(df: DataFrame, by: Sequence[str], value: str, stats: DataFram
         for i in range(grid + 1):
             c = F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (i / grid))
             w = F.exp(c * ly)
-            aggs += [F.sum(w * ly).alias(f"_a{i}"), F.sum(w).alias(f"_b{i}")]
+            aggs += [F.sum(F.col("_c") * w * ly).alias(f"_a{i}"), F.sum(F.col("_c") * w).alias(f"_b{i}")]
         red = _grp(j, by).agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"), F.first("max").alias("max"), F.first("mean_log").alias("mean_log"), *aggs)
         # target: mean ln y = mean ln x - ln max
         target = F.col("mean_log") - F.log(F.col("max"))
@@ -222,12 +240,17 @@ def weibull_shapes(df: DataFrame, by: Sequence[str], value: str, stats: DataFram
     return brackets.select(*by, F.exp((F.col("_lo") + F.col("_hi")) / 2).alias("weibull_c"))
 
 
-def weibull_scale(df: DataFrame, by: Sequence[str], value: str, shapes: DataFrame, stats: DataFrame) -> DataFrame:
+def weibull_scale(
+    df: DataFrame, by: Sequence[str], value: str, shapes: DataFrame, stats: DataFrame, weights: DataFrame | None = None
+) -> DataFrame:
     by = _list(by)
-    j = join_by(join_by(df.where(F.col(value).isNotNull()), shapes, by), stats.select(*by, "max"), by)
-    y = F.col(value).cast("double") / F.col("max")
+    data = weights if weights is not None else value_weights(df, by, value)
+    j = join_by(join_by(data, shapes, by), stats.select(*by, "max"), by)
+    y = F.col("_x") / F.col("max")
     red = _grp(j, by).agg(
-        F.avg(F.pow(y, F.col("weibull_c"))).alias("_mean_pow"), F.first("max").alias("_xmax"), F.first("weibull_c").alias("weibull_c")
+        (F.sum(F.col("_c") * F.pow(y, F.col("weibull_c"))) / F.sum("_c")).alias("_mean_pow"),
+        F.first("max").alias("_xmax"),
+        F.first("weibull_c").alias("weibull_c"),
     )
     return red.select(*by, "weibull_c", (F.col("_xmax") * F.pow(F.col("_mean_pow"), 1.0 / F.col("weibull_c"))).alias("weibull_scale"))
 
@@ -246,7 +269,8 @@ def fit_all(df: DataFrame, by: Sequence[str], value: str, min_n: int = 101) -> D
         "_key", "mean", "mean_log", "mean_lu", "mean_l1u", "mean_u", "var_u"
     ).mapInPandas(_solve_rows, _SOLVE_SCHEMA)
     full = full.select("*", _key(by).alias("_key")).join(solved, "_key", "left").drop("_key")
-    wc = weibull_scale(kept, by, value, weibull_shapes(kept, by, value, st), st)
+    vw = value_weights(kept.join(st.where((F.col("n_nonpos") == 0) & (F.col("max") > F.col("min"))).select(*by), by, "left_semi") if by else kept, by, value)
+    wc = weibull_scale(kept, by, value, weibull_shapes(kept, by, value, st, weights=vw), st, weights=vw)
     full = join_by(full, wc, by, "left")
 
     positive = F.col("n_nonpos") == 0
