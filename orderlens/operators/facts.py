@@ -37,12 +37,21 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
     )
 
 
+MAX_LOOKUP_ROWS = 100_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unmarked, so that
+    a lookup that turns out large is joined by the planner's shuffle join instead."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def categorised_items(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Items with their Portuguese and English category; unmatched lookups give null."""
     prod = products.select("product_id", "product_category_name")
-    # The translation is a fixed-size lookup of category names, small enough to broadcast.
+    # The translation is a lookup of category names (about 60 rows), broadcast after a size check.
     tr = translation.select("product_category_name", F.col("product_category_name_english").alias("category_english"))
-    return items.join(prod, "product_id", "left").join(F.broadcast(tr), "product_category_name", "left")
+    return items.join(prod, "product_id", "left").join(lookup_side(tr), "product_category_name", "left")
 
 
 def item_stages(

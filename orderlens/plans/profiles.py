@@ -118,7 +118,7 @@ def category_list(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir)
     names = ws.table("products").where(F.col("product_category_name").isNotNull()).select("product_category_name").distinct()
     tr = ws.table("category_translation").select("product_category_name", F.col("product_category_name_english").alias("english"))
-    j = names.join(F.broadcast(tr), "product_category_name", "left")
+    j = names.join(facts_ops.lookup_side(tr), "product_category_name", "left")
     return j.select(
         F.row_number().over(Window.orderBy("product_category_name")).cast("int").alias("position"),
         "product_category_name",
