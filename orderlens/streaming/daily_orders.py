@@ -2,10 +2,11 @@
 
 Each order counts once, in the calendar day of its purchase, with the status
 of its first-arrived row; rows arriving weeks late still land in their
-purchase day.  Every micro-batch appends, under its own batch partition, the
-orders seen for the first time and their per-day counts; the daily table is
-the sum of those partial counts.  Replaying a batch after a restart rewrites
-the same partitions, so no order is counted twice.
+purchase day.  The keyed first-arrival operator emits each order once, in the
+micro-batch where it first appears; every batch appends its per-day counts
+under its own batch partition, and the daily table is the sum of those
+partial counts.  Replaying a batch after a restart rewrites the same
+partition from the same state version, so no order is counted twice.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.context import shared_dir
-from orderlens.streaming.first_arrival import BATCH_COL, first_rows, new_keys_only, read_existing, run_to_end, stream_source, write_batch
+from orderlens.streaming.first_arrival import first_arrivals, read_existing, run_to_end, stream_source, write_batch
 
 ARRIVAL = "ingested_at"
 
@@ -29,34 +30,31 @@ def daily_counts(partials: DataFrame) -> DataFrame:
     return g.select("purchase_date", "n_orders", "n_delivered", (F.col("n_delivered") / F.col("n_orders")).alias("delivered_share"))
 
 
-def daily_loader(seen_path: str, partial_path: str):
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col("order_id").isNotNull()).select(
-            "order_id", "order_status", "order_purchase_timestamp", ARRIVAL
-        )
-        first = first_rows(rows, ["order_id"], [ARRIVAL], ["order_status", "order_purchase_timestamp"])
-        new = new_keys_only(spark, first.select("order_id", "order_status", "order_purchase_timestamp"), seen_path, ["order_id"], batch_id)
-        new = new.select(
-            "order_id",
+def partial_writer(partial_path: str):
+    """foreachBatch: per-day counts of the orders first seen in the batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(
             F.to_date("order_purchase_timestamp").alias("purchase_date"),
             (F.col("order_status") == "delivered").cast("int").alias("delivered"),
         )
-        write_batch(new, seen_path, batch_id)
-        written = spark.read.parquet(seen_path).where(F.col(BATCH_COL) == batch_id)
-        partial = written.where(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(
+        partial = new.where(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(
             F.count(F.lit(1)).alias("n_orders"), F.sum("delivered").alias("n_delivered")
         )
         write_batch(partial, partial_path, batch_id)
 
-    return load_batch
+    return write
 
 
 def run_daily_orders(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the order stream from ``source_dir`` until drained; return the daily table."""
     base = out_dir.rstrip("/")
-    seen, partial, checkpoint = f"{base}/orders_seen", f"{base}/daily_partial", f"{base}/_checkpoint"
-    run_to_end(stream_source(spark, source_dir, "purchases", files_per_batch), daily_loader(seen, partial), checkpoint)
+    partial, checkpoint = f"{base}/daily_partial", f"{base}/_checkpoint"
+    rows = stream_source(spark, source_dir, "purchases", files_per_batch).where(F.col("order_id").isNotNull()).select(
+        "order_id", "order_status", "order_purchase_timestamp", ARRIVAL
+    )
+    firsts = first_arrivals(rows, ["order_id"], [ARRIVAL], ["order_id", "order_status", "order_purchase_timestamp"])
+    run_to_end(firsts, partial_writer(partial), checkpoint)
     partials = read_existing(spark, partial)
     if partials is None:
         return spark.createDataFrame([], "purchase_date date, n_orders bigint, n_delivered bigint, delivered_share double")

@@ -1,30 +1,42 @@
 """First-arrival-wins loading of a stream into a keyed table.
 
-Each micro-batch is validated with the table's load rules; rejected rows go
-to a quarantine and valid rows keep the earliest arrival per key.  A row is
-appended only when its key is not already in the table, so a later row with
-the same key never replaces the first one, however late it comes.
-
-Exactly-once output rests on two things: the stream checkpoint records which
-source files each batch read, and every batch writes its rows into its own
-partition (``batch_id=<n>``) with a dynamic partition overwrite.  When a run
-stops after writing but before committing a batch, the restarted run replays
-that batch with the same id and overwrites the same partition, and the key
-check only looks at partitions of earlier batches, so nothing is lost or
-written twice.
+Rows are validated with the table's load rules.  Valid rows go through a
+keyed stateful operator (``applyInPandasWithState``) whose state per key
+records that the key is loaded: the first micro-batch that sees a key emits
+its earliest row (by arrival time, other columns breaking ties) and later
+rows of that key are dropped, however late they come.  Each batch therefore
+touches only its own keys; the state store is partitioned by key across the
+cluster and versioned with the batches.
+
+Exactly-once output rests on the stream checkpoint (source files per batch
+and state versions) and on every batch writing its rows into its own
+partition (``batch_id=<n>``) with a dynamic partition overwrite: a batch
+replayed after a restart recomputes the same rows from the same state
+version and overwrites the same partition.
+
+Rejected rows go to a quarantine through a second, stateless query, so rows
+with null keys never meet in one state group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.sources import ingest
 from orderlens.sources.rules import LoadRule
 
+# The stateful function runs in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH_COL = "batch_id"
 
 
@@ -52,28 +64,60 @@ def first_rows(batch: DataFrame, key: list[str], order: list[str], columns: list
     return batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def new_keys_only(spark: SparkSession, rows: DataFrame, table_path: str, key: list[str], batch_id: int) -> DataFrame:
-    """Rows whose key is not in the table's partitions written by earlier batches."""
-    existing = read_existing(spark, table_path)
-    if existing is None:
-        return rows
-    earlier = existing.where(F.col(BATCH_COL) < batch_id).select(*key)
-    return rows.join(earlier, key, "left_anti")
+def earliest_row(pdf: pd.DataFrame, order: list[str], columns: list[str]) -> pd.DataFrame:
+    """The first row of ``pdf`` by ``order`` ascending with nulls last, then ``columns``
+    ascending with nulls first (the same pick as ``first_rows``)."""
+    keys, ascending = [], []
+    for i, c in enumerate(order):
+        pdf[f"_o{i}n"] = pdf[c].isna()
+        keys += [f"_o{i}n", c]
+        ascending += [True, True]
+    for i, c in enumerate(columns):
+        pdf[f"_c{i}n"] = pdf[c].notna()
+        keys += [f"_c{i}n", c]
+        ascending += [True, True]
+    return pdf.sort_values(keys, ascending=ascending, kind="mergesort").head(1)
+
+
+def first_arrivals(valid: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Streaming: the earliest row of each key over the whole stream, emitted once, in the
+    micro-batch where the key first appears.  ``valid`` must hold no null key."""
+    out_schema = StructType([valid.schema[c] for c in columns])
+    tie_cols = [c for c in columns if c not in key]
+
+    def keep_first(_key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        state.update((True,))
+        yield earliest_row(pdf, order, tie_cols)[columns]
+
+    return valid.groupBy(*key).applyInPandasWithState(
+        keep_first, out_schema, "loaded boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing each micro-batch as its own partition of ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
 
+    return write
 
-def keyed_loader(rule: LoadRule, table_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that loads micro-batches of ``rule.source`` into ``table_path``."""
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        flagged = ingest.flag_rows(batch, rule)
-        rejects = flagged.where(F.col(ingest.REASON).isNotNull())
-        write_batch(rejects.select(*[c for c in rejects.columns if not c.startswith("_")]), quarantine_path, batch_id)
-        valid = flagged.where(F.col(ingest.REASON).isNull())
-        first = first_rows(valid, list(rule.key), [ingest.ARRIVAL], rule.names).select(*rule.names)
-        write_batch(new_keys_only(spark, first, table_path, list(rule.key), batch_id), table_path, batch_id)
+def load_keyed_stream(stream: DataFrame, rule: LoadRule, table_path: str, quarantine_path: str, checkpoint: str) -> None:
+    """Validate ``stream`` by ``rule``: quarantine rejected rows, load the first arrival per key.
 
-    return load_batch
+    Runs two queries over the available input (each with its own checkpoint
+    under ``checkpoint``) and returns when both have drained it."""
+    flagged = ingest.flag_rows(stream, rule)
+    rejects = flagged.where(F.col(ingest.REASON).isNotNull())
+    rejects = rejects.select(*[c for c in rejects.columns if not c.startswith("_")])
+    run_to_end(rejects, batch_writer(quarantine_path), f"{checkpoint}/quarantine")
+    valid = flagged.where(F.col(ingest.REASON).isNull()).select(*rule.names, ingest.ARRIVAL)
+    firsts = first_arrivals(valid, list(rule.key), [ingest.ARRIVAL], rule.names)
+    run_to_end(firsts, batch_writer(table_path), f"{checkpoint}/table")
 
 
 def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

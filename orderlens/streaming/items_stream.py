@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.context import shared_dir
 from orderlens.sources.rules import ORDER_ITEMS
-from orderlens.streaming.first_arrival import BATCH_COL, keyed_loader, read_existing, run_to_end, stream_source
+from orderlens.streaming.first_arrival import BATCH_COL, load_keyed_stream, read_existing, stream_source
 
 
 def load_items_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def load_items_stream(spark: SparkSession, source_dir: str, out_dir: str, files_
     """
     base = out_dir.rstrip("/")
     table, quarantine, checkpoint = f"{base}/order_items", f"{base}/_quarantine/order_items", f"{base}/_checkpoint"
-    run_to_end(stream_source(spark, source_dir, "purchase_items", files_per_batch), keyed_loader(ORDER_ITEMS, table, quarantine), checkpoint)
+    load_keyed_stream(stream_source(spark, source_dir, "purchase_items", files_per_batch), ORDER_ITEMS, table, quarantine, checkpoint)
     loaded = read_existing(spark, table)
     if loaded is None:
         return spark.createDataFrame([], "order_id string, order_item_id int, product_id string, seller_id string, "
