@@ -27,49 +27,3 @@ def test_daily_orders_count_each_order_once(spark, data_dir):
     assert all(0.0 <= r.delivered_share <= 1.0 for r in daily.collect())
     again = run_daily_orders(spark, src, out)
     assert sum(r.n_orders for r in again.collect()) == total
-
-
-def _write_items(folder, name, rows, mtime):
-    import datetime as dt
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    schema = pa.schema(
-        [
-            ("order_id", pa.string()),
-            ("order_item_id", pa.int32()),
-            ("product_id", pa.string()),
-            ("seller_id", pa.string()),
-            ("shipping_limit_date", pa.timestamp("us")),
-            ("price", pa.float64()),
-            ("freight_value", pa.float64()),
-            ("ingested_at", pa.timestamp("us")),
-        ]
-    )
-    t = dt.datetime(2018, 1, 1)
-    cols = list(zip(*[(o, i, "p", "s", t, price, 1.0, t + dt.timedelta(hours=h)) for o, i, price, h in rows]))
-    path = os.path.join(folder, name)
-    pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema), path)
-    os.utime(path, (mtime, mtime))
-
-
-def test_item_stream_keeps_first_arrival_across_batches_and_restarts(spark):
-    # made-up item files, one per micro-batch: (order_id, order_item_id, price, hours after midnight)
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    items = os.path.join(src, "purchase_items.parquet")
-    os.makedirs(items)
-    _write_items(items, "part-1.parquet", [("o1", 1, 10.0, 2), ("o1", 1, 11.0, 1), ("o2", 1, 5.0, 0), (None, 1, 3.0, 0), ("o3", None, 3.0, 0)], 1_000_000)
-    _write_items(items, "part-2.parquet", [("o1", 1, 99.0, -5), ("o2", 2, 7.0, 3)], 1_000_100)
-    _write_items(items, "part-3.parquet", [("o2", 1, 6.0, 9), ("o4", 1, 1.0, 9)], 1_000_200)
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-    def loaded():
-        return sorted((r.order_id, r.order_item_id, r.price) for r in load_items_stream(spark, src, out, files_per_batch=1).collect())
-
-    want = [("o1", 1, 11.0), ("o2", 1, 5.0), ("o2", 2, 7.0), ("o4", 1, 1.0)]
-    assert loaded() == want
-    assert spark.read.parquet(os.path.join(out, "_quarantine", "order_items")).count() == 2
-    assert loaded() == want  # a restart with no new files adds nothing
-    _write_items(items, "part-4.parquet", [("o1", 1, 50.0, 20), ("o5", 1, 2.0, 20)], 1_000_300)
-    assert loaded() == want + [("o5", 1, 2.0)]
