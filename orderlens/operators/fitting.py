@@ -192,7 +192,11 @@ def value_weights(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     kept = df.where(F.col(value).isNotNull())
     x = F.col(value).cast("double").alias("_x")
     if kept.sparkSession.sparkContext.getCheckpointDir():
-        return kept.groupBy(*by, x).agg(F.count(F.lit(1)).cast("double").alias("_c")).checkpoint()
+        counts = kept.groupBy(*by, x).agg(F.count(F.lit(1)).cast("double").alias("_c")).persist()
+        # persisted first, so the checkpoint writes the counts without computing them twice
+        written = counts.checkpoint()
+        counts.unpersist()
+        return written
     return kept.select(*by, x, F.lit(1.0).alias("_c"))
 
 
