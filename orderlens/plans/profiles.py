@@ -484,7 +484,7 @@ FROM (SELECT product_category_name, row_number() OVER (ORDER BY product_category
 LEFT JOIN translation_l t USING (product_category_name)
 """
 
-ORDER_FACTS_ALL_SQL = LOADED_TABLES_SQL + """
+ORDER_FACTS_ALL_CTES = LOADED_TABLES_SQL + """
 , cat AS (
   SELECT i.order_id, i.price, i.freight_value, t.product_category_name_english AS category
   FROM order_items_t i
@@ -498,11 +498,28 @@ modes AS (
 agg AS (
   SELECT order_id, coalesce(sum(price::DECIMAL(18,2)), 0)::DOUBLE AS order_ticket,
          coalesce(sum(freight_value::DECIMAL(18,2)), 0)::DOUBLE AS freight_value, count(*)::BIGINT AS n_items
-  FROM cat GROUP BY order_id)
-SELECT a.order_id, a.order_ticket, a.freight_value, a.n_items, m.category AS product_category,
-       least(1.0, greatest(0.0, a.freight_value / a.order_ticket)) AS freight_ratio
-FROM agg a JOIN modes m USING (order_id)
-WHERE a.order_ticket > 0 AND a.freight_value >= 0 AND a.n_items > 0
+  FROM cat GROUP BY order_id),
+facts_all AS (
+  SELECT a.order_id, a.order_ticket, a.freight_value, a.n_items, m.category AS product_category,
+         least(1.0, greatest(0.0, a.freight_value / a.order_ticket)) AS freight_ratio
+  FROM agg a JOIN modes m USING (order_id)
+  WHERE a.order_ticket > 0 AND a.freight_value >= 0 AND a.n_items > 0)
+"""
+
+ORDER_FACTS_ALL_SQL = ORDER_FACTS_ALL_CTES + "SELECT * FROM facts_all"
+
+DESCRIBE_BY_CATEGORY_SQL = ORDER_FACTS_ALL_CTES + """
+, kept AS (
+  SELECT * FROM facts_all
+  WHERE product_category IN (SELECT product_category FROM facts_all GROUP BY product_category HAVING count(*) >= 50)),
+long AS (
+  SELECT product_category, 'order_ticket' AS measure, order_ticket::DOUBLE AS x FROM kept
+  UNION ALL SELECT product_category, 'freight_ratio', freight_ratio::DOUBLE FROM kept
+  UNION ALL SELECT product_category, 'n_items', n_items::DOUBLE FROM kept)
+SELECT product_category, measure, count(x)::BIGINT AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max,
+       quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+FROM long WHERE x IS NOT NULL GROUP BY product_category, measure
 """
 
 QUALITY_FUNNEL_SQL = facts_ops.ORDER_FACTS_SQL + """
