@@ -69,3 +69,19 @@ def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder for the stream's tables and checkpoint")
     return run_daily_orders(spark, source_dir, f"{base.rstrip('/')}/orderlens-daily-{uuid.uuid4().hex}")
+
+
+# Reference SQL over the purchases extract read whole: the first-arrived row of each order
+# (earliest ingested_at, then status and purchase time, nulls first) counted in its purchase day.
+DAILY_ORDERS_SQL = """
+WITH firsts AS (
+  SELECT order_status, order_purchase_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at NULLS LAST, order_status NULLS FIRST,
+                                 order_purchase_timestamp NULLS FIRST) AS rn
+    FROM purchases WHERE order_id IS NOT NULL)
+  WHERE rn = 1)
+SELECT order_purchase_timestamp::DATE AS purchase_date, count(*)::BIGINT AS n_orders,
+       count(*) FILTER (WHERE order_status = 'delivered')::BIGINT AS n_delivered,
+       count(*) FILTER (WHERE order_status = 'delivered') / count(*) AS delivered_share
+FROM firsts WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.context import shared_dir
+from orderlens.plans.loading import LOADED_TABLES_SQL
 from orderlens.sources.rules import ORDER_ITEMS
 from orderlens.streaming.first_arrival import BATCH_COL, keyed_loader, read_existing, run_to_end, stream_source
 
@@ -33,3 +34,7 @@ def stream_ingest_items(spark: SparkSession, source_dir: str) -> DataFrame:
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder for the stream's table and checkpoint")
     return load_items_stream(spark, source_dir, f"{base.rstrip('/')}/orderlens-items-{uuid.uuid4().hex}")
+
+
+# Reference SQL: drained in one pass, the stream holds exactly the batch-loaded items table.
+ITEMS_STREAM_SQL = LOADED_TABLES_SQL + "SELECT * FROM order_items_t"
