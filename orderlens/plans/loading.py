@@ -338,3 +338,55 @@ PREVIEW_ORDERS_SQL = LOADED_TABLES_SQL + """
 SELECT row_number() OVER (ORDER BY order_id)::INTEGER AS position, *
 FROM (SELECT * FROM orders_t ORDER BY order_id LIMIT 5)
 """
+
+# Columns of the nine raw extracts as delivered, with whether each holds text.
+RAW_COLUMNS = {
+    "purchases": [
+        ("order_id", True), ("customer_id", True), ("order_status", True), ("order_purchase_timestamp", False),
+        ("order_approved_at", False), ("order_delivered_carrier_date", False), ("order_delivered_customer_date", False),
+        ("order_estimated_delivery_date", False), ("ingested_at", False),
+    ],
+    "purchase_items": [
+        ("order_id", True), ("order_item_id", False), ("product_id", True), ("seller_id", True),
+        ("shipping_limit_date", False), ("price", False), ("freight_value", False), ("ingested_at", False),
+    ],
+    "payments": [
+        ("order_id", True), ("payment_sequential", False), ("payment_type", True), ("payment_installments", False),
+        ("payment_value", False), ("ingested_at", False),
+    ],
+    "reviews": [
+        ("review_id", True), ("order_id", True), ("review_score", False), ("review_comment_title", True),
+        ("review_comment_message", True), ("review_creation_date", False), ("review_answer_timestamp", False),
+        ("ingested_at", False),
+    ],
+    "buyers": [
+        ("customer_id", True), ("customer_unique_id", True), ("customer_zip_code_prefix", True), ("customer_city", True),
+        ("customer_state", True), ("ingested_at", False),
+    ],
+    "shops": [("seller_id", True), ("seller_zip_code_prefix", True), ("seller_city", True), ("seller_state", True), ("ingested_at", False)],
+    "products": [
+        ("product_id", True), ("product_category_name", True), ("product_name_lenght", True), ("product_description_lenght", True),
+        ("product_photos_qty", True), ("product_weight_g", True), ("product_length_cm", True), ("product_height_cm", True),
+        ("product_width_cm", True), ("ingested_at", False),
+    ],
+    "zip_geo": [
+        ("geolocation_zip_code_prefix", True), ("geolocation_lat", False), ("geolocation_lng", False),
+        ("geolocation_city", True), ("geolocation_state", True),
+    ],
+    "category_names": [("product_category_name", True), ("product_category_name_english", True)],
+}
+
+
+def _null_profile_branch(table: str, col: str, text: bool) -> str:
+    blanks = f"count(*) FILTER (WHERE {col} IS NOT NULL AND trim({col}) = '')" if text else "0"
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*)::BIGINT AS rows, "
+        f"count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS nulls, ({blanks})::BIGINT AS blanks, "
+        f"count(*) FILTER (WHERE {col} IS NULL) / count(*) AS null_share FROM {table}"
+    )
+
+
+# Reference SQL: rows, nulls and blanks of every raw column, one branch per column.
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _null_profile_branch(t, c, text) for t, cols in RAW_COLUMNS.items() for c, text in cols
+)
