@@ -119,3 +119,19 @@ SELECT q.customer_state, q.n, q.q1, q.median, q.q3,
 FROM q JOIN facts f USING (customer_state)
 GROUP BY q.customer_state, q.n, q.q1, q.median, q.q3
 """
+
+JARQUE_BERA_BY_STATE_SQL = facts_ops.ORDER_FACTS_SQL + """
+, xs AS (
+  SELECT customer_state, order_ticket::DOUBLE AS x, avg(order_ticket::DOUBLE) OVER (PARTITION BY customer_state) AS mu
+  FROM facts WHERE customer_state IS NOT NULL AND order_ticket IS NOT NULL),
+m AS (
+  SELECT customer_state, count(*) AS n, avg((x - mu) ^ 2) AS m2, avg((x - mu) ^ 3) AS m3, avg((x - mu) ^ 4) AS m4
+  FROM xs GROUP BY customer_state),
+jb AS (
+  SELECT customer_state, n,
+         CASE WHEN m2 > 0 THEN n / 6.0 * ((m3 / m2 ^ 1.5) ^ 2 + (m4 / m2 ^ 2 - 3) ^ 2 / 4) END AS jb
+  FROM m)
+SELECT customer_state, n::BIGINT AS n, jb, exp(-jb / 2) AS p_value,
+       CASE WHEN jb IS NULL THEN NULL WHEN exp(-jb / 2) > 0.05 THEN 'normal' ELSE 'not_normal' END AS verdict
+FROM jb
+"""
