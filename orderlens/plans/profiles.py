@@ -590,3 +590,43 @@ SELECT order_id, category AS top_category, price AS top_price FROM (
   FROM kept)
 WHERE rn = 1
 """
+
+STATE_CATEGORY_PROFILES_SQL = facts_ops.ORDER_FACTS_SQL + """
+, top_states AS (
+  SELECT customer_state FROM (
+    SELECT customer_state, row_number() OVER (ORDER BY count(*) DESC, customer_state) AS rn
+    FROM facts WHERE customer_state IS NOT NULL GROUP BY customer_state)
+  WHERE rn <= 8),
+top_cats AS (
+  SELECT product_category FROM (
+    SELECT product_category, row_number() OVER (ORDER BY count(*) DESC, product_category) AS rn
+    FROM facts WHERE product_category IS NOT NULL GROUP BY product_category)
+  WHERE rn <= 6),
+long AS (
+  SELECT customer_state, product_category, 'order_ticket' AS measure, order_ticket::DOUBLE AS x FROM facts
+  UNION ALL SELECT customer_state, product_category, 'freight_ratio', freight_ratio::DOUBLE FROM facts
+  UNION ALL SELECT customer_state, product_category, 'n_items', n_items::DOUBLE FROM facts),
+tagged AS (
+  SELECT l.*, customer_state IN (SELECT customer_state FROM top_states) AS in_state,
+         product_category IN (SELECT product_category FROM top_cats) AS in_cat
+  FROM long l WHERE x IS NOT NULL),
+stats AS (
+  SELECT 'overall' AS level, NULL::VARCHAR AS customer_state, NULL::VARCHAR AS product_category, measure,
+         count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS q1,
+         quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+  FROM tagged GROUP BY measure
+  UNION ALL
+  SELECT 'state', customer_state, NULL, measure, count(*), avg(x), stddev_samp(x), min(x), quantile_cont(x, 0.25),
+         quantile_cont(x, 0.5), quantile_cont(x, 0.75), max(x)
+  FROM tagged WHERE in_state GROUP BY customer_state, measure HAVING count(*) >= 50
+  UNION ALL
+  SELECT 'category', NULL, product_category, measure, count(*), avg(x), stddev_samp(x), min(x), quantile_cont(x, 0.25),
+         quantile_cont(x, 0.5), quantile_cont(x, 0.75), max(x)
+  FROM tagged WHERE in_cat GROUP BY product_category, measure
+  UNION ALL
+  SELECT 'cell', customer_state, product_category, measure, count(*), avg(x), stddev_samp(x), min(x),
+         quantile_cont(x, 0.25), quantile_cont(x, 0.5), quantile_cont(x, 0.75), max(x)
+  FROM tagged WHERE in_state AND in_cat GROUP BY customer_state, product_category, measure HAVING count(*) >= 10)
+SELECT level, customer_state, product_category, measure, n::BIGINT AS n, mean, std, min, q1, median, q3, max, q3 - q1 AS iqr
+FROM stats
+"""
