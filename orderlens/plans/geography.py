@@ -6,9 +6,9 @@ and states are compared in a normal form (trimmed, lower-case city without
 accents and repeated blanks; upper-case state), since the extracts spell the
 same place several ways.
 
-The lookups hold about one row per state, so they are joined by broadcast
-after a size check; the order side is joined to its customer on the keys it
-is already shuffled by.
+The lookups hold about one row per state, so they are broadcast after a row
+count check; the order side is joined to its customer on the keys it is
+already shuffled by.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.facts import lookup_side
 from orderlens.plans.context import workspace
 
 # Accented letters of Portuguese place names and their plain forms.
 ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
 PLAIN = "aaaaaeeeeiiiiooooouuuuc"
 
-# Lookups are broadcast only up to this many rows (states are a few dozen).
+# Lookups are broadcast only up to this many rows (states are a few dozen); larger
+# ones are joined by the planner's shuffle join.
 MAX_LOOKUP_ROWS = 10_000
 
 
@@ -36,13 +38,6 @@ def state_key(c) -> Column:
     return F.upper(F.trim(c))
 
 
-def _small(df: DataFrame, what: str) -> DataFrame:
-    n = df.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has {n} rows; a per-state lookup is expected")
-    return F.broadcast(df)
-
-
 def order_places(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """(order_id, state_key, city_key, customer_state, customer_city) of each order's customer."""
     cust = customers.select(
@@ -69,10 +64,10 @@ def tag_geography(facts: DataFrame, places: DataFrame, capitals: DataFrame, stat
     """Per order: state, city, 'capital' or 'interior' (null when the state has no capital
     in the lookup) and the income quintile of the state (null without an income table)."""
     caps = capitals.select(state_key("state").alias("state_key"), city_key("city").alias("capital_key")).dropDuplicates(["state_key"])
-    j = facts.select("order_id").join(places, "order_id", "left").join(_small(caps, "capital lookup"), "state_key", "left")
+    j = facts.select("order_id").join(places, "order_id", "left").join(lookup_side(caps, MAX_LOOKUP_ROWS), "state_key", "left")
     urban = F.when(F.col("capital_key").isNull(), None).when(F.col("city_key") == F.col("capital_key"), "capital").otherwise("interior")
     if state_income is not None:
-        j = j.join(_small(income_quintiles(state_income), "income lookup"), "state_key", "left")
+        j = j.join(lookup_side(income_quintiles(state_income), MAX_LOOKUP_ROWS), "state_key", "left")
     else:
         j = j.withColumn("income_quintile", F.lit(None).cast("int"))
     return j.select(
