@@ -85,3 +85,21 @@ def test_load_and_write_reconciles(spark, tmp_path):
     assert (a.rows_read, a.rows_rejected, a.rows_duplicate, a.rows_loaded) == (4, 1, 1, 2)
     assert spark.read.parquet(f"{out}/products").count() == 2
     assert spark.read.parquet(f"{out}/_quarantine/products").where(F.col("reject_column") == "product_weight_g").count() == 1
+
+
+def test_load_all_tables_fills_the_workspace_and_reconciles(spark, data_dir):
+    import os
+
+    from orderlens.plans import loading
+    from orderlens.plans.context import workspace
+    from orderlens.sources.rules import ALL_RULES
+
+    src = os.path.join(data_dir, "odd")
+    audit = {r.table_name: r for r in loading.load_all_tables(spark, src).collect()}
+    assert [r.target for r in ALL_RULES] == list(audit)
+    for r in audit.values():
+        assert r.rows_read == r.rows_rejected + r.rows_duplicate + r.rows_loaded
+    ws = workspace(spark, src)
+    # later jobs start from the loaded tables instead of loading again
+    assert set(ws._loaded) == set(audit)
+    assert ws.table("orders").count() == audit["orders"].rows_loaded
