@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,36 +32,47 @@ def _unpack(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
+def pack_ints(values: np.ndarray) -> bytes:
+    """Small numbers compress best with their high bytes side by side."""
+    return _pack(np.ascontiguousarray(np.asarray(values, "<i4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpack_ints(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_unpack(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def number_words(docs: DataFrame) -> DataFrame:
     """Split texts into words and number the distinct words of each block of documents.
 
-    Rows of two kinds: of a document, (block, id, words: the numbers of its words in order);
-    and of a part of the block's word list, (block, part, n_words, words: on lines, in the
-    order of their numbers within the part).  A word's part follows from its hash, and its
-    number is its place in the part times PARTS plus the part.
+    Two kinds of rows: one for the block's texts (block, id and n_words of each text, words:
+    their numbers in order), and one for each part of its word list (block, part, n_words
+    of the part, words: on lines).  A word's part follows from its hash, and its number is
+    its place in the part times PARTS plus the part; frequent words come first.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             size = rows["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
             for _, docs in rows.groupby(size):
-                block, numbers, parts, coded = uuid.uuid4().hex, {}, [[] for _ in range(PARTS)], []
-                for text in docs["text"]:
-                    words = split(text)
-                    for word in words:
-                        if word not in numbers:
-                            part = parts[k := xxhash.xxh3_64_intdigest(word) % PARTS]
-                            numbers[word] = len(part) * PARTS + k
-                            part.append(word)
-                    coded.append(_pack(np.fromiter(map(numbers.__getitem__, words), "<i4", len(words)).tobytes()))
-                yield pd.DataFrame({"block": block, "part": None, "id": docs["id"].astype("Int64"), "n_words": None, "words": coded})
+                texts = [split(text) for text in docs["text"]]
+                counts = Counter()
+                for text in texts:
+                    counts.update(text)
+                numbers, parts = {}, [[] for _ in range(PARTS)]
+                for word, _ in counts.most_common():
+                    part = parts[k := xxhash.xxh3_64_intdigest(word) % PARTS]
+                    numbers[word] = len(part) * PARTS + k
+                    part.append(word)
+                each = [len(text) for text in texts]
+                flat = np.fromiter((numbers[word] for text in texts for word in text), "<i4", sum(each))
                 full = [k for k in range(PARTS) if parts[k]]
                 yield pd.DataFrame({
-                    "block": block, "part": full, "id": None, "n_words": [len(parts[k]) for k in full],
-                    "words": [_pack(b"\n".join(parts[k])) for k in full],
+                    "block": uuid.uuid4().hex, "part": pd.array([None, *full], "Int32"), "id": [docs["id"].tolist(), *[None] * len(full)],
+                    "n_words": [each, *[[len(parts[k])] for k in full]],
+                    "words": [pack_ints(flat), *[_pack(b"\n".join(parts[k])) for k in full]],
                 })
 
-    return docs.mapInPandas(run, "block string, part int, id long, n_words long, words binary")
+    return docs.mapInPandas(run, "block string, part int, id array<string>, n_words array<long>, words binary")
 
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None) -> DataFrame:
@@ -71,9 +83,9 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     or empty text has no ids.
     """
     model = tokenizer_file(docs.sparkSession, tokenizer_path)
-    rows = written(number_words(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))), "numbered-words")
-    lists = rows.where("part is not null")
-    total = lists.agg(F.sum("n_words")).first()[0] or 0
+    rows = written(number_words(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))), "numbered-words")
+    lists = rows.where("part is not null").select("block", "part", "n_words", "words")
+    total = lists.agg(F.sum(F.col("n_words")[0])).first()[0] or 0
     finer = max(1, -(-total // (TASK_WORDS * PARTS)))  # each part is cut further as the corpus grows
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +96,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 for k in np.unique(share):
                     at = np.flatnonzero(share == k)
                     yield pd.DataFrame({
-                        "task": [int(k) * PARTS + part], "block": [block], "numbers": [_pack((at * PARTS + part).astype("<i4").tobytes())],
+                        "task": [int(k) * PARTS + part], "block": [block], "steps": [pack_ints(np.diff(at * PARTS + part, prepend=0))],
                         "words": [_pack(b"\n".join([words[i] for i in at]))],
                     })
 
@@ -94,32 +106,35 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         distinct = list(known)
         for at in range(0, len(distinct), 50_000):
             part = distinct[at : at + 50_000]
-            ids = encode(model.value, [w.decode("utf-8", "replace") for w in part])
-            known.update(zip(part, (np.array(x, "<i4").tobytes() for x in ids)))
+            known.update(zip(part, encode(model.value, [w.decode("utf-8", "replace") for w in part])))
         found = [[known[w] for w in words] for words in lists]
         return pd.DataFrame({
-            "block": rows["block"], "numbers": rows["numbers"], "ids": [_pack(b"".join(x)) for x in found],
-            "lengths": [_pack(np.fromiter((len(i) // 4 for i in x), "<i4", len(x)).tobytes()) for x in found],
+            "block": rows["block"], "steps": rows["steps"], "lengths": [pack_ints([len(i) for i in x]) for x in found],
+            "ids": [pack_ints([i for ids in x for i in ids]) for x in found],
         })
 
-    pieces = lists.mapInPandas(cut, "task long, block string, numbers binary, words binary")
-    encoded = pieces.groupBy("task").applyInPandas(encode_words, "block string, numbers binary, ids binary, lengths binary")
-
-    def put_back(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ints = lambda column: np.concatenate([np.frombuffer(_unpack(x), "<i4") for x in words[column]] or [np.empty(0, "<i4")])
-        numbers, ids, each = ints("numbers"), ints("ids"), ints("lengths").astype(np.int64)
-        first, length = np.zeros(numbers.max(initial=0) + 1, np.int64), np.zeros(numbers.max(initial=0) + 1, np.int64)
-        first[numbers], length[numbers] = np.cumsum(each) - each, each
+    pieces = lists.mapInPandas(cut, "task long, block string, steps binary, words binary")
+    encoded = pieces.groupBy("task").applyInPandas(encode_words, "block string, steps binary, lengths binary, ids binary")
+
+    def put_back(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        own, each = unpack_ints(texts["words"].iloc[0]), texts["n_words"].iloc[0]
+        if not len(words):
+            return pd.DataFrame({"id": texts["id"].iloc[0], "ids": [[] for _ in each]})
+        numbers = np.concatenate([np.cumsum(unpack_ints(x)) for x in words["steps"]])
+        length = np.concatenate([unpack_ints(x) for x in words["lengths"]]).astype(np.int64)
+        ids = np.concatenate([unpack_ints(x) for x in words["ids"]])
+        place = np.zeros(numbers.max() + 1, np.int64)
+        place[numbers] = np.arange(len(numbers))
+        first = np.cumsum(length) - length
         out = []
-        for coded in docs["words"]:
-            own = np.frombuffer(_unpack(coded), "<i4")
-            n = length[own]
-            out.append(ids[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        return pd.DataFrame({"id": docs["id"], "ids": out})
-
-    texts = rows.where("part is null").select("block", "id", "words")
-    done = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "id long, ids array<int>")
-    return done.withColumnRenamed("id", id_col)
+        for word in np.split(place[own], np.cumsum(each)[:-1]):
+            n = length[word]
+            out.append(ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+        return pd.DataFrame({"id": texts["id"].iloc[0], "ids": out})
+
+    texts = rows.where("part is null").select("block", "id", "n_words", "words")
+    done = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "id string, ids array<int>")
+    return done.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "ids")
 
 
 def pieces_by_id(model: str) -> np.ndarray:

@@ -40,7 +40,7 @@ def words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def fit(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, grades: np.ndarray, n_terms: int, ridge: float = 0.3, steps: int = 400):
+def fit(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, grades: np.ndarray, n_terms: int, ridge: float = 0.1, steps: int = 400):
     """Weights and thresholds with the largest penalised likelihood, by Adam steps.
 
     ``rows``, ``terms`` and ``values`` are the entries of a sparse matrix; thresholds stay

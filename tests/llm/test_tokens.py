@@ -21,16 +21,16 @@ def library():
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, 7, "b") for i, t in enumerate(TEXTS)] + [(3, TEXTS[3], 7, "b")]
+    rows = [(i, t, 7, "b") for i, t in enumerate(TEXTS)] + [(3, TEXTS[3], 7, "b"), (None, "", 7, None)]
     return spark.createDataFrame(rows, "doc_id long, text string, n_tokens int, block string").repartition(3)
 
 
 @pytest.mark.parametrize("chunk, overlap", [(32_768, 512), (64, 16), (40, 5)])
 def test_counts_equal_the_library(docs, library, chunk, overlap):
     out = token_counts.count_tokens(docs, chunk=chunk, overlap=overlap).collect()
-    assert len(out) == len(TEXTS) + 1
+    assert len(out) == len(TEXTS) + 2
     for r in out:
-        text = TEXTS[r.doc_id] or ""
+        text = TEXTS[r.doc_id or 0] or ""
         assert r.n_tokens == len(library.encode(text, add_special_tokens=False).ids), text[:50]
         assert r.n_bytes == len(text.encode())
 
@@ -38,9 +38,9 @@ def test_counts_equal_the_library(docs, library, chunk, overlap):
 def test_ids_and_text_equal_the_library(docs, library):
     encoded = bpe.encode_documents(docs)
     out = bpe.with_digests(encoded, keep=True).collect()
-    assert len(out) == len(TEXTS) + 1
+    assert len(out) == len(TEXTS) + 2
     for r in out:
-        ids = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
+        ids = library.encode(TEXTS[r.doc_id or 0] or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         assert (r.n_tokens, r.decoded) == (len(ids), decoded)
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
