@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.pieces import encode, split, tokenizer, tokenizer_file
-from orderlens.llm.storage import table, written
+from orderlens.llm.storage import bucketed, table
 
 #: Characters of the texts whose words are numbered together.
 BLOCK_CHARS = 24_000_000
@@ -54,17 +54,16 @@ def number_words(docs: DataFrame) -> DataFrame:
         for rows in batches:
             size = rows["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
             for _, docs in rows.groupby(size):
-                texts = [split(text) for text in docs["text"]]
-                counts = Counter()
-                for text in texts:
-                    counts.update(text)
+                counts, each = Counter(), []
+                for text in docs["text"]:
+                    counts.update(words := split(text))
+                    each.append(len(words))
                 numbers, parts = {}, [[] for _ in range(PARTS)]
                 for word, _ in counts.most_common():
                     part = parts[k := xxhash.xxh3_64_intdigest(word) % PARTS]
                     numbers[word] = len(part) * PARTS + k
                     part.append(word)
-                each = [len(text) for text in texts]
-                flat = np.fromiter((numbers[word] for text in texts for word in text), "<i4", sum(each))
+                flat = np.fromiter((numbers[word] for text in docs["text"] for word in split(text)), "<i4", sum(each))
                 full = [k for k in range(PARTS) if parts[k]]
                 yield pd.DataFrame({
                     "block": uuid.uuid4().hex, "part": pd.array([None, *full], "Int32"), "id": [docs["id"].tolist(), *[None] * len(full)],
@@ -83,7 +82,8 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     or empty text has no ids.
     """
     model = tokenizer_file(docs.sparkSession, tokenizer_path)
-    rows = written(number_words(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))), "numbered-words")
+    numbered = number_words(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")))
+    rows = bucketed(numbered, "numbered_words", "block")
     lists = rows.where("part is not null").select("block", "part", "n_words", "words")
     total = lists.agg(F.sum(F.col("n_words")[0])).first()[0] or 0
     finer = max(1, -(-total // (TASK_WORDS * PARTS)))  # each part is cut further as the corpus grows
@@ -104,8 +104,8 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         lists = [_unpack(words).split(b"\n") for words in rows["words"]]
         known = dict.fromkeys(w for words in lists for w in words)
         distinct = list(known)
-        for at in range(0, len(distinct), 50_000):
-            part = distinct[at : at + 50_000]
+        for at in range(0, len(distinct), 10_000):
+            part = distinct[at : at + 10_000]
             known.update(zip(part, encode(model.value, [w.decode("utf-8", "replace") for w in part])))
         found = [[known[w] for w in words] for words in lists]
         return pd.DataFrame({

@@ -28,5 +28,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As written(), in buckets by ``key``: a later join or grouping on it moves only the other side.
+
+    Only a catalog table can say that its files are bucketed, so there is one until it has
+    been read; its files stay.
+    """
+    spark, unique = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", f"{shared_dir(spark)}/{unique}").saveAsTable(unique)
+    stored = spark.table(unique)
+    spark.sql(f"DROP TABLE {unique}")
+    return stored
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

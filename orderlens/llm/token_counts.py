@@ -28,8 +28,8 @@ def count_pieces(model: str, texts: list[list[bytes]]) -> list[list[int]]:
     if len(_counts) > REMEMBERED:
         _counts.clear()
     new = list({p for pieces in texts for p in pieces if p not in _counts})
-    for at in range(0, len(new), 50_000):
-        part = new[at : at + 50_000]
+    for at in range(0, len(new), 10_000):
+        part = new[at : at + 10_000]
         _counts.update(zip(part, map(len, encode(model, [p.decode("utf-8", "replace") for p in part]))))
     return [[_counts[p] for p in pieces] for pieces in texts]
 
