@@ -18,7 +18,7 @@ from orderlens.llm.pieces import encode, split, tokenizer, tokenizer_file
 from orderlens.llm.storage import bucketed, table
 
 #: Characters of the texts whose words are numbered together.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 10_000_000
 #: Words of all blocks that one task encodes.
 TASK_WORDS = 1_000_000
 PARTS = 64
