@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.pieces import split
-from orderlens.llm.storage import table
+from orderlens.llm.storage import table, written
 
 WINDOW = 20
 #: Words whose hash picks the anchor of a window.
-GRAM = 5
+GRAM = 8
 #: Bits of the table that tells which anchors may occur twice; a fuller table lets more pass.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 28
 PARTS = 32
 #: Words of different passages that one index is meant to hold.
 INDEX_WORDS = 1_500_000
@@ -181,7 +181,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     passages = _passages(docs.where("id is not null"), window)
     length = (F.length("codes") / 4).cast("long")
-    firsts = passages.groupBy("anchor", "codes").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    firsts = written(passages.groupBy("anchor", "codes").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")), "passages")
     copies = passages.select("anchor", F.xxhash64("codes").alias("same"), "id", "start", length.alias("length")).join(
         firsts.where("n > 1").select("anchor", F.xxhash64("codes").alias("same"), "first"), ["anchor", "same"]
     ).where(F.struct("id", "start") > F.col("first")).select("id", "start", (F.col("start") + F.col("length")).alias("stop"))
