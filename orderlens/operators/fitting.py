@@ -299,7 +299,7 @@ def fit_all(df: DataFrame, by: Sequence[str], value: str, min_n: int = 101) -> D
 
     rows = []
     s_norm = F.when(F.col("std_pop") > 0, "ok").otherwise("degenerate")
-    rows.append(row("normal", nul, nul, F.when(s_norm == "ok", F.col("mean")), F.when(s_norm == "ok", F.col("std_pop")), s_norm))
+    rows.append(row("normal", nul, nul, F.col("mean"), F.col("std_pop"), s_norm))
     s, (a, b) = gated(~positive, ~(F.col("std_log") > 0), [F.col("std_log"), F.exp(F.col("mean_log"))])
     rows.append(row("lognormal", a, nul, F.when(s == "ok", 0.0), b, s))
     s, (a,) = gated(~positive, F.lit(False), [F.col("mean")])
@@ -320,7 +320,7 @@ def fit_all(df: DataFrame, by: Sequence[str], value: str, min_n: int = 101) -> D
     s, (a, b) = gated(~nonneg, ~positive | ~spread | F.col("gamma_a").isNull(), [2.0 * F.col("gamma_a"), F.col("mean") / F.col("gamma_a") / 2.0])
     rows.append(row("chi2", a, nul, F.when(s == "ok", 0.0), b, s))
     s_u = F.when(spread, "ok").otherwise("degenerate")
-    rows.append(row("uniform", nul, nul, F.when(s_u == "ok", F.col("min")), F.when(s_u == "ok", F.col("max") - F.col("min")), s_u))
+    rows.append(row("uniform", nul, nul, F.col("min"), F.col("max") - F.col("min"), s_u))
     return full.select(*by, F.col("n").cast("long").alias("n"), F.inline(F.array(*rows))).select(
         *by, "family", "n", "shape1", "shape2", "loc", "scale", F.col("k").cast("int").alias("k"), "status"
     )

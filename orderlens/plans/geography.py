@@ -61,11 +61,13 @@ def income_quintiles(state_income: DataFrame) -> DataFrame:
 
 
 def tag_geography(facts: DataFrame, places: DataFrame, capitals: DataFrame, state_income: DataFrame | None = None) -> DataFrame:
-    """Per order: state, city, 'capital' or 'interior' (null when the state has no capital
-    in the lookup) and the income quintile of the state (null without an income table)."""
-    caps = capitals.select(state_key("state").alias("state_key"), city_key("city").alias("capital_key")).dropDuplicates(["state_key"])
+    """Per order: state, city, 'capital' (any city that the lookup lists for the state) or
+    'interior' (null when the state has no capital in the lookup) and the income quintile of the state (null without an income table)."""
+    caps = capitals.select(state_key("state").alias("state_key"), city_key("city").alias("city_key")).groupBy("state_key").agg(
+        F.collect_set("city_key").alias("capital_keys")
+    )
     j = facts.select("order_id").join(places, "order_id", "left").join(lookup_side(caps, MAX_LOOKUP_ROWS), "state_key", "left")
-    urban = F.when(F.col("capital_key").isNull(), None).when(F.col("city_key") == F.col("capital_key"), "capital").otherwise("interior")
+    urban = F.when(F.col("capital_keys").isNull(), None).when(F.array_contains("capital_keys", F.col("city_key")), "capital").otherwise("interior")
     if state_income is not None:
         j = j.join(lookup_side(income_quintiles(state_income), MAX_LOOKUP_ROWS), "state_key", "left")
     else:
@@ -79,9 +81,9 @@ def tag_geography(facts: DataFrame, places: DataFrame, capitals: DataFrame, stat
     )
 
 
-def enrich_geography(spark: SparkSession, source_dir: str, capitals: DataFrame, state_income: DataFrame | None = None) -> DataFrame:
-    """Capital/interior flag and state income quintile for every delivered order.
-
-    ``capitals`` is (state, city); ``state_income`` is (state, income)."""
+def enrich_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capital/interior flag and state income quintile for every delivered order, from the
+    lookups ``capital_cities`` (state, city) and ``state_income`` (state, income)."""
     ws = workspace(spark, source_dir)
-    return tag_geography(ws.facts(), order_places(ws.table("orders"), ws.table("customers")), capitals, state_income)
+    places = order_places(ws.table("orders"), ws.table("customers"))
+    return tag_geography(ws.facts(), places, ws.raw("capital_cities"), ws.raw("state_income"))

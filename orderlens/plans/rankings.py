@@ -123,18 +123,19 @@ def season_rank_by_category(spark: SparkSession, source_dir: str, k: int = 6, mi
     return scored.select("stratum", F.col("group").alias("period"), "n", "mean", "score", "position")
 
 
-def versus_baseline(kept: DataFrame, strata: list[str], value: str, min_n: int = 30) -> DataFrame:
+def versus_baseline(kept: DataFrame, strata: list[str], value: str, min_n: int = 30, present: DataFrame | None = None) -> DataFrame:
     """Each holiday period against 'normal' days within each stratum.
 
     ``kept`` carries ``_g``: holiday ordinals 0..3 and 4 for normal days.  A
     period is tested when it has at least ``min_n`` rows and the baseline at least one.
+    ``present`` lists the strata to report; by default, those that ``kept`` has.
     """
     nh = len(cal.HOLIDAYS)
     base_idx = nh
     v = F.col(value).cast("double")
     st = kept.groupBy(*strata, "_g").agg(F.count(v).alias("n"), F.avg(v).alias("mean"))
     pairs = inf.pairwise_mann_whitney(kept, strata, "_g", nh + 1, value, pairs=[(i, base_idx) for i in range(nh)])
-    present = kept.select(*strata).distinct()
+    present = (kept if present is None else present).select(*strata).distinct()
     holidays = fixed_groups(kept.sparkSession, cal.HOLIDAYS)
     grid = present.select(*strata, F.explode(F.array(*[F.lit(i) for i in range(nh)])).alias("_g"))
     hol = grid.join(st, strata + ["_g"], "left")
@@ -175,4 +176,4 @@ def season_ticket_by_category(spark: SparkSession, source_dir: str, k: int = 8)
 def season_freight_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """In each region ('Outros' included), each holiday's freight ratio against normal days."""
     facts = workspace(spark, source_dir).facts().withColumn("stratum", cal.region("customer_state"))
-    return versus_baseline(_seasonal(facts, spark), ["stratum"], "freight_ratio")
+    return versus_baseline(_seasonal(facts, spark), ["stratum"], "freight_ratio", present=facts)

@@ -34,3 +34,14 @@ def test_tag_geography_normalises_spelling_and_splits_quintiles(spark):
     assert len(rows) == 7
     no_income = geo.tag_geography(facts, places, capitals).collect()
     assert all(r.income_quintile is None for r in no_income)
+
+
+def test_every_order_gets_its_place_from_the_lookups(spark, data_dir):
+    from orderlens.plans.context import workspace
+    from orderlens.plans.geography import enrich_geography
+
+    src = f"{data_dir}/sf0.001"
+    rows = enrich_geography(spark, src).collect()
+    assert len({r.order_id for r in rows}) == len(rows) == workspace(spark, src).facts().count()
+    assert {"capital", "interior"} <= {r.urban_class for r in rows}
+    assert {r.income_quintile for r in rows if r.urban_class} <= {1, 2, 3, 4, 5}
