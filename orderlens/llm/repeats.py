@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +17,13 @@ from orderlens.llm.storage import table, written
 WINDOW = 20
 #: Words whose hash picks the anchor of a window.
 GRAM = 8
-#: Bits of the table that tells which anchors may occur twice; a fuller table lets more pass.
+#: Bits of the tables that tell which passages to look at; a fuller table lets more pass.
 FILTER_BITS = 1 << 28
 PARTS = 32
+#: Distance of the starts of two documents in such a table.
+STRIDE = 1_000_003
+#: Odd multiplier of the hashes.
+BASE = 0x9E3779B97F4A7C15
 #: Words of different passages that one index is meant to hold.
 INDEX_WORDS = 1_500_000
 
@@ -83,12 +87,26 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, window: int = WINDOW)
     return query, lo
 
 
-def _codes(text: str | None, known: dict[bytes, int]) -> np.ndarray:
-    """32-bit codes of the words of ``text``."""
-    words = split(text)
-    for word in set(words).difference(known):
-        known[word] = xxhash.xxh3_64_intdigest(word) >> 32
-    return np.fromiter(map(known.__getitem__, words), np.uint32, len(words))
+def _hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs start..stop of ``values``: equal for equal runs, wherever they stand."""
+    power, back = (np.cumprod(np.full(len(values), m, np.uint64)) for m in (BASE, pow(BASE, -1, 1 << 64)))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * power, out=total[1:])
+    found = (total[stop] - total[start]) * back[start]
+    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return found ^ (found >> np.uint64(32))
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """32-bit codes of the words of ``text``, hashed 100,000 at a time."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    start, stop, codes = edges[::2], edges[1::2], [np.empty(0, np.uint64)]
+    for k in range(0, len(start), 100_000):
+        first, last = start[k : k + 100_000], stop[k : k + 100_000]
+        codes.append(_hashes(data[first[0] : last[-1]], first - first[0], last - first[0]) >> np.uint64(32))
+    return np.concatenate(codes).astype(np.uint32)
 
 
 def anchors(codes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,11 +118,8 @@ def anchors(codes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.nda
     n = len(codes) - window + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    grams = np.zeros(len(codes) - GRAM + 1, np.uint64)
-    for k in range(GRAM):
-        grams = (grams ^ codes[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
-        grams ^= grams >> np.uint64(29)
-    least, place = grams.copy(), np.arange(len(grams))
+    place = np.arange(len(codes) - GRAM + 1)
+    least = _hashes(codes, place, place + GRAM)
     span, reach = window - GRAM + 1, 1
     while reach < span:  # least of `reach` grams from each place on, then of twice as many
         step = min(reach, span - reach)
@@ -117,74 +132,82 @@ def anchors(codes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.nda
     return least[new].view(np.int64), new, np.diff(np.r_[new, n])
 
 
-def _maybe_repeated(docs: DataFrame) -> np.ndarray:
-    """A table of bits: set wherever an anchor that occurs twice falls."""
+def _bits(places: DataFrame) -> Broadcast:
+    """A table of FILTER_BITS bits for the tasks, set at each ``place`` (distinct numbers)."""
+    size = FILTER_BITS // PARTS
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        held = np.zeros(size, bool)
+        held[rows["place"] % size] = True
+        return pd.DataFrame({"part": rows["place"].iloc[:1] // size, "held": [np.packbits(held, bitorder="little").tobytes()]})
+
+    table = np.zeros((PARTS, size // 8), np.uint8)
+    for r in places.groupBy(F.floor(F.col("place") / size)).applyInPandas(pack, "part int, held binary").collect():
+        table[r.part] = np.frombuffer(r.held, np.uint8)
+    return places.sparkSession.sparkContext.broadcast(table.ravel())
+
+
+def _is_set(table: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+
 
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
+def _repeated_anchors(docs: DataFrame, window: int) -> Broadcast:
+    """The bits of all anchors that may occur twice."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            known: dict[bytes, int] = {}
-            place = [anchors(_codes(t, known))[0].view(np.uint64) % np.uint64(FILTER_BITS) for t in rows["text"]]
-            place, count = np.unique(np.concatenate(place), return_counts=True)
-            byte, bit = (place >> np.uint64(3)).astype(np.int64), (1 << (place & np.uint64(7)).astype(np.uint8)).astype(np.uint8)
-            again = (count > 1) | (once[byte] & bit > 0)
-            np.bitwise_or.at(twice, byte[again], bit[again])
-            np.bitwise_or.at(once, byte, bit)
-        yield pd.DataFrame({
-            "part": range(PARTS), "once": [x.tobytes() for x in np.split(once, PARTS)], "twice": [x.tobytes() for x in np.split(twice, PARTS)],
-        })
-
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        once, twice = np.zeros((2, FILTER_BITS // 8 // PARTS), np.uint8)
-        for a, b in zip(rows["once"], rows["twice"]):
-            a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-            twice |= b | (once & a)
-            once |= a
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "twice": [twice.tobytes()]})
-
-    marked = docs.select("text").mapInPandas(mark, "part int, once binary, twice binary")
-    parts = marked.groupBy("part").applyInPandas(join, "part int, twice binary").collect()
-    bits = np.zeros((PARTS, FILTER_BITS // 8 // PARTS), np.uint8)
-    for r in parts:
-        bits[r.part] = np.frombuffer(r.twice, np.uint8)
-    return bits.ravel()
-
-
-def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, codes, id, start) of all runs of windows whose anchor may occur twice."""
-    bits = docs.sparkSession.sparkContext.broadcast(_maybe_repeated(docs))
+            found = np.concatenate([anchors(word_codes(t), window)[0] for t in rows["text"]] or [np.empty(0, np.int64)])
+            place, n = np.unique(found & (FILTER_BITS - 1), return_counts=True)
+            yield pd.DataFrame({"place": place, "n": n})
+
+    return _bits(docs.select("text").mapInPandas(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where("n > 1").select("place"))
+
+
+def _passages(docs: DataFrame, window: int, repeated: Broadcast, chosen: Broadcast | None = None) -> DataFrame:
+    """(anchor, same, id, start, length) of all runs of windows whose anchor may occur twice;
+    ``same`` is a hash of their words.  With ``chosen`` only those that start at a place set
+    there, with their word codes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            known: dict[bytes, int] = {}
             for at in range(0, len(rows), 500):
-                out = []
+                out, words = [], []
                 for own, text in zip(rows["id"].iloc[at : at + 500], rows["text"].iloc[at : at + 500]):
-                    codes = _codes(text, known)
-                    anchor, first, count = anchors(codes, window)
-                    place = anchor.view(np.uint64) % np.uint64(FILTER_BITS)
-                    held = (bits.value[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    data = codes.tobytes()
-                    for a, s, n in zip(anchor[held].tolist(), first[held].tolist(), count[held].tolist()):
-                        out.append((a, data[4 * s : 4 * (s + n + window - 1)], own, s))
-                yield pd.DataFrame(out, columns=["anchor", "codes", "id", "start"])
-
-    return docs.mapInPandas(run, "anchor long, codes binary, id long, start long")
+                    codes = word_codes(text)
+                    anchor, start, count = anchors(codes, window)
+                    held = _is_set(repeated.value, anchor & (FILTER_BITS - 1))
+                    if chosen is not None:
+                        held &= _is_set(chosen.value, (own % FILTER_BITS * STRIDE + start) % FILTER_BITS)
+                    if held.any():
+                        start, length = start[held], count[held] + window - 1
+                        same = _hashes(codes, start, start + length).view(np.int64)
+                        out.append(np.stack([anchor[held], same, np.full(len(start), own), start, length]))
+                        if chosen is not None:
+                            words += [codes[s : s + n].tobytes() for s, n in zip(start, length)]
+                if out:
+                    found = pd.DataFrame(np.concatenate(out, axis=1).T, columns=["anchor", "same", "id", "start", "length"])
+                    yield found if chosen is None else found.assign(codes=words)
+
+    return docs.mapInPandas(run, "anchor long, same long, id long, start long, length long" + ", codes binary" * (chosen is not None))
 
 
 def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word intervals (id, start, stop) of docs (id, text) that windows seen earlier cover.
 
-    Passages with a common anchor meet in one index.  Of equal passages only the earliest
-    goes there; the others are repeats as a whole.  The index then tells which windows of
-    the remaining ones occur in several places, and all but the earliest place count.
+    Of equal passages all but the earliest are repeats as a whole.  The earliest ones of
+    different passages with a common anchor meet in one index, which tells which of their
+    windows occur in several places; all but the earliest place count.
     """
-    passages = _passages(docs.where("id is not null"), window)
-    length = (F.length("codes") / 4).cast("long")
-    firsts = written(passages.groupBy("anchor", "codes").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")), "passages")
-    copies = passages.select("anchor", F.xxhash64("codes").alias("same"), "id", "start", length.alias("length")).join(
-        firsts.where("n > 1").select("anchor", F.xxhash64("codes").alias("same"), "first"), ["anchor", "same"]
-    ).where(F.struct("id", "start") > F.col("first")).select("id", "start", (F.col("start") + F.col("length")).alias("stop"))
+    docs = docs.where("id is not null")
+    repeated = _repeated_anchors(docs, window)
+    passages = written(_passages(docs, window, repeated), "passages")
+    firsts = written(passages.groupBy("anchor", "same").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")), "firsts")
+    copies = passages.join(firsts.where("n > 1").select("anchor", "same", "first"), ["anchor", "same"]).where(
+        F.struct("id", "start") > F.col("first")
+    ).select("id", "start", (F.col("start") + F.col("length")).alias("stop"))
+    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    place = F.pmod(F.pmod("first.id", F.lit(FILTER_BITS)) * STRIDE + F.col("first.start"), F.lit(FILTER_BITS))
+    chosen = _bits(firsts.join(several, "anchor").select(place.alias("place")).distinct())
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows.duplicated("anchor", keep=False)].sort_values(["id", "start"], kind="stable")
@@ -213,7 +236,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(4 * tasks)).alias("shard")
-    different = firsts.select("anchor", "codes", "first.id", "first.start").groupBy(shard).applyInPandas(search, "id long, start long, stop long")
+    different = _passages(docs, window, repeated, chosen).select("anchor", "codes", "id", "start").groupBy(shard).applyInPandas(search, "id long, start long, stop long")
     return copies.unionByName(different)
 
 
