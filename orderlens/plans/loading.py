@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlens.sources import ingest
 from orderlens.sources.raw import RAW_TABLES, preview, read_raw
 from orderlens.sources.rules import ALL_RULES, RULES_BY_TARGET
 from orderlens.plans.context import workspace
@@ -16,7 +13,9 @@ from orderlens.plans.context import workspace
 
 def _ingest(target: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return workspace(spark, source_dir).table(target)
+        ws = workspace(spark, source_dir)
+        ws.reload([target])
+        return ws.table(target)
 
     rule = RULES_BY_TARGET[target]
     job.__name__ = f"ingest_{rule.source}"
@@ -38,34 +37,12 @@ ingest_zip_geo = _ingest("geolocation")
 ingest_category_names = _ingest("category_translation")
 
 
-def load_all(spark: SparkSession, source_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
-    """Load all nine tables into ``out_dir`` and write the audit table; return the audit.
-
-    Each table, its quarantine and its audit row are written by ``ingest.load_and_write``,
-    up to ``parallel`` tables at once; the combined audit is written last, so a folder
-    without it is an unfinished run."""
-
-    def one(rule):
-        raw = read_raw(spark, source_dir, rule.source, with_position=rule.first_by == "file")
-        return ingest.load_and_write(spark, raw, rule, out_dir).audit
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        audits = list(pool.map(one, ALL_RULES))
-    audit = audits[0]
-    for a in audits[1:]:
-        audit = audit.unionByName(a)
-    path = f"{out_dir.rstrip('/')}/_audit/all_tables"
-    ingest.write_table(audit.coalesce(1), path)
-    return spark.read.parquet(path)
-
-
 def load_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all nine raw tables by their load rules; one audit row per table.
 
-    The tables are loaded into the workspace of ``source_dir``, so the jobs that
-    follow start from them.  With a shared folder in the session they are written
-    there; otherwise the audit is that of the lazy load."""
-    return workspace(spark, source_dir).load_all()
+    They replace the earlier version in the shared folder of the session, and the jobs
+    that follow start from them."""
+    return workspace(spark, source_dir).reload([r.target for r in ALL_RULES])
 
 
 # --------------------------------------------------------------------------- audits
