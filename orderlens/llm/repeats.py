@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ PARTS = 32
 STRIDE = 1_000_003
 #: Odd multiplier of the hashes.
 BASE = 0x9E3779B97F4A7C15
+#: Texts are hashed together up to so many characters, and so many words at a time.
+BLOCK_CHARS = 500_000
+HASHED_WORDS = 16_384
 #: Words of different passages that one index is meant to hold.
 INDEX_WORDS = 1_500_000
 
@@ -87,36 +91,44 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, window: int = WINDOW)
     return query, lo
 
 
+@lru_cache(1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of BASE and of its inverse."""
+    return tuple(np.cumprod(np.full(n, m, np.uint64)) for m in (BASE, pow(BASE, -1, 1 << 64)))
+
+
 def _hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """64-bit hashes of the runs start..stop of ``values``: equal for equal runs, wherever they stand."""
-    power, back = (np.cumprod(np.full(len(values), m, np.uint64)) for m in (BASE, pow(BASE, -1, 1 << 64)))
+    power, back = _powers(1 << max(len(values).bit_length(), 16))
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values + np.uint64(1)) * power, out=total[1:])
+    np.cumsum((values + np.uint64(1)) * power[: len(values)], out=total[1:])
     found = (total[stop] - total[start]) * back[start]
     found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return found ^ (found >> np.uint64(32))
 
 
-def word_codes(text: str | None) -> np.ndarray:
-    """32-bit codes of the words of ``text``, hashed 100,000 at a time."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+def word_codes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit codes of the words of all ``texts``, one text after the other, and the number of words of each."""
+    encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b"\n".join(encoded), np.uint8)
     inside = (data != 32) & ((data < 9) | (data > 13))
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     start, stop, codes = edges[::2], edges[1::2], [np.empty(0, np.uint64)]
-    for k in range(0, len(start), 100_000):
-        first, last = start[k : k + 100_000], stop[k : k + 100_000]
+    for k in range(0, len(start), HASHED_WORDS):
+        first, last = start[k : k + HASHED_WORDS], stop[k : k + HASHED_WORDS]
         codes.append(_hashes(data[first[0] : last[-1]], first - first[0], last - first[0]) >> np.uint64(32))
-    return np.concatenate(codes).astype(np.uint32)
+    ends = np.cumsum([len(e) + 1 for e in encoded])
+    return np.concatenate(codes).astype(np.uint32), np.diff(np.searchsorted(start, ends), prepend=0)
 
 
-def anchors(codes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(codes: np.ndarray, sizes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with a common anchor: (anchor hash, first window, number of windows).
 
-    The anchor of a window is its word run of length GRAM with the least hash, the first
-    such.  Equal windows have equal anchors at the same place within them.
+    ``codes`` holds texts of ``sizes`` words one after the other; no window spans two.  The
+    anchor of a window is its word run of length GRAM with the least hash, the first such.
+    Equal windows have equal anchors at the same place within them.
     """
-    n = len(codes) - window + 1
-    if n <= 0:
+    if len(codes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     place = np.arange(len(codes) - GRAM + 1)
     least = _hashes(codes, place, place + GRAM)
@@ -128,8 +140,18 @@ def anchors(codes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.nda
         place = np.where(keep, place[: len(place) - step], place[other])
         least = np.where(keep, least[: len(least) - step], least[other])
         reach += step
-    new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return least[new].view(np.int64), new, np.diff(np.r_[new, n])
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    whole = np.flatnonzero(text[: len(place)] == text[window - 1 :])
+    place = place[whole]
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    return least[whole[new]].view(np.int64), whole[new], np.diff(new, append=len(whole))
+
+
+def _blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``rows`` in order, in blocks of about BLOCK_CHARS characters of text or one longer text."""
+    block = rows["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
+    for _, part in rows.groupby(block.to_numpy(), sort=False):
+        yield part
 
 
 def _bits(places: DataFrame) -> Broadcast:
@@ -156,7 +178,7 @@ def _repeated_anchors(docs: DataFrame, window: int) -> Broadcast:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = np.concatenate([anchors(word_codes(t), window)[0] for t in rows["text"]] or [np.empty(0, np.int64)])
+            found = np.concatenate([np.empty(0, np.int64)] + [anchors(*word_codes(b["text"]), window)[0] for b in _blocks(rows)])
             place, n = np.unique(found & (FILTER_BITS - 1), return_counts=True)
             yield pd.DataFrame({"place": place, "n": n})
 
@@ -170,23 +192,19 @@ def _passages(docs: DataFrame, window: int, repeated: Broadcast, chosen: Broadca
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for at in range(0, len(rows), 500):
-                out, words = [], []
-                for own, text in zip(rows["id"].iloc[at : at + 500], rows["text"].iloc[at : at + 500]):
-                    codes = word_codes(text)
-                    anchor, start, count = anchors(codes, window)
-                    held = _is_set(repeated.value, anchor & (FILTER_BITS - 1))
-                    if chosen is not None:
-                        held &= _is_set(chosen.value, (own % FILTER_BITS * STRIDE + start) % FILTER_BITS)
-                    if held.any():
-                        start, length = start[held], count[held] + window - 1
-                        same = _hashes(codes, start, start + length).view(np.int64)
-                        out.append(np.stack([anchor[held], same, np.full(len(start), own), start, length]))
-                        if chosen is not None:
-                            words += [codes[s : s + n].tobytes() for s, n in zip(start, length)]
-                if out:
-                    found = pd.DataFrame(np.concatenate(out, axis=1).T, columns=["anchor", "same", "id", "start", "length"])
-                    yield found if chosen is None else found.assign(codes=words)
+            for block in _blocks(rows):
+                codes, sizes = word_codes(block["text"])
+                anchor, at, count = anchors(codes, sizes, window)
+                ends = np.cumsum(sizes)
+                text = np.searchsorted(ends, at, "right")
+                own, start = block["id"].to_numpy()[text], at - (ends - sizes)[text]
+                held = _is_set(repeated.value, anchor & (FILTER_BITS - 1))
+                if chosen is not None:
+                    held &= _is_set(chosen.value, (own % FILTER_BITS * STRIDE + start) % FILTER_BITS)
+                at, length = at[held], count[held] + window - 1
+                same = _hashes(codes, at, at + length).view(np.int64)
+                found = pd.DataFrame({"anchor": anchor[held], "same": same, "id": own[held], "start": start[held], "length": length})
+                yield found if chosen is None else found.assign(codes=[codes[s : s + n].tobytes() for s, n in zip(at, length)])
 
     return docs.mapInPandas(run, "anchor long, same long, id long, start long, length long" + ", codes binary" * (chosen is not None))
 
