@@ -21,6 +21,7 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: Colum
     with very many rows is summed bucket by bucket, not in one task.
     """
     df = df.withColumn("_value", value).withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    df = df.repartition(*keys, "_bucket")  # else rows that lie together by key already stay in one task
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
     if buckets == 1 and keys:
