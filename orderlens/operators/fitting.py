@@ -4,10 +4,9 @@ Spark reduces each segment to sufficient statistics (counts, sums of x, ln x,
 ln u, ln(1-u)); the closed-form families follow directly.  Gamma and beta
 need a root of digamma equations, solved per segment on the one-row
 aggregate by a small NumPy helper.  Weibull's likelihood equation depends on
-the data for every trial shape, so it is bracketed over the data: each pass
-evaluates the equation at a grid of shapes for all segments at once and
-narrows every segment's bracket, so a handful of passes reaches double
-precision whatever the number of segments.
+the data for every trial shape: a few passes over the data solve it for all
+segments at once, within bounds that always hold the root.  A solution that
+has not settled is never reported as 'ok'.
 
 Goodness of fit (log-likelihood, AIC, BIC, Kolmogorov-Smirnov) is one more
 pass over counts per distinct value with the fitted parameters attached.
@@ -38,6 +37,8 @@ FAMILIES = ["normal", "lognormal", "exponential", "gamma", "weibull", "beta", "p
 PARAMS_K = {"normal": 2, "lognormal": 3, "exponential": 2, "gamma": 3, "weibull": 3, "beta": 4, "pareto": 3, "chi2": 3, "uniform": 2}
 BETA_EPS = 1e-6
 LOG_2PI = math.log(2 * math.pi)
+#: Relative size of the last step below which an iterative solution counts as found.
+SETTLED = 1e-6
 
 
 def _grp(df, by):
@@ -67,22 +68,28 @@ def trigamma(x: np.ndarray) -> np.ndarray:
     return r + 1.0 / x + f / 2 + f / x * (1 / 6 - f * (1 / 30 - f * (1 / 42 - f / 30)))
 
 
+def log_less_digamma(x: np.ndarray) -> np.ndarray:
+    """ln x - digamma(x); for large x by the series alone, as the difference would cancel out."""
+    x = np.asarray(x, dtype=float)
+    f = 1.0 / (x * x)
+    series = 0.5 / x + f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
+    return np.where(x < 10, np.log(x) - digamma(x), series)
+
+
 def solve_gamma_shape(s: np.ndarray) -> np.ndarray:
-    """Root a of ln a - digamma(a) = s (s > 0), by Newton from Minka's starting point."""
+    """Root a of ln a - digamma(a) = s (s > 0), by Newton from Minka's starting point; NaN if it does not settle."""
     s = np.asarray(s, dtype=float)
     a = (3 - s + np.sqrt((s - 3) ** 2 + 24 * s)) / (12 * s)
     for _ in range(50):
-        g = np.log(a) - digamma(a) - s
-        d = 1.0 / a - trigamma(a)
-        step = g / d
+        step = (log_less_digamma(a) - s) / (1.0 / a - trigamma(a))
         a = np.where(a - step > 0, a - step, a / 2)
         if np.all(np.abs(step) <= 1e-14 * np.abs(a)):
             break
-    return a
+    return np.where(np.abs(step) <= SETTLED * a, a, np.nan)
 
 
 def solve_beta(la: np.ndarray, lb: np.ndarray, a0: np.ndarray, b0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Roots of digamma(a) - digamma(a+b) = la and digamma(b) - digamma(a+b) = lb by Newton."""
+    """Roots of digamma(a) - digamma(a+b) = la and digamma(b) - digamma(a+b) = lb by Newton; NaN if they do not settle."""
     a, b = np.asarray(a0, float).copy(), np.asarray(b0, float).copy()
     for _ in range(200):
         ab = a + b
@@ -98,7 +105,8 @@ def solve_beta(la: np.ndarray, lb: np.ndarray, a0: np.ndarray, b0: np.ndarray) -
         b = np.where(nb > 0, nb, b / 2)
         if np.all((np.abs(da) <= 1e-13 * a) & (np.abs(db) <= 1e-13 * b)):
             break
-    return a, b
+    settled = (np.abs(da) <= SETTLED * a) & (np.abs(db) <= SETTLED * b) & np.isfinite(a + b)
+    return np.where(settled, a, np.nan), np.where(settled, b, np.nan)
 
 
 # --------------------------------------------------------------------------- sufficient statistics
@@ -201,47 +209,51 @@ def value_weights(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def weibull_shapes(
-    df: DataFrame, by: Sequence[str], value: str, stats: DataFrame, grid: int = 32, passes: int = 7, weights: DataFrame | None = None
+    df: DataFrame, by: Sequence[str], value: str, stats: DataFrame, grid: int = 16, weights: DataFrame | None = None
 ) -> DataFrame:
-    """Weibull shape c per segment solving sum(y^c ln y)/sum(y^c) - 1/c = mean(ln y), y = x / max.
+    """Weibull shape c per segment solving S(c) - 1/c = m, where y = x / max, m = mean(ln y)
+    and S(c) = sum(y^c ln y) / sum(y^c).
 
-    The left side minus the right is increasing in c.  Each pass evaluates it
-    on ``grid`` shapes spaced evenly in ln c inside every segment's bracket and
-    keeps the sub-interval where it changes sign.
+    S increases from m towards 0, so c lies between -1/m and 1 / (S(-1/m) - m).  Two passes
+    keep the part of a grid where the equation changes sign, and three Newton steps in ln c
+    finish.  A shape that still moves at the last step is null.
     """
     by = _list(by)
-    pos = stats.where((F.col("n_nonpos") == 0) & (F.col("n") > 1) & (F.col("max") > F.col("min")))
-    brackets = pos.select(*by, F.lit(math.log(1e-3)).alias("_lo"), F.lit(math.log(1e3)).alias("_hi"), "max", "mean_log")
+    m = F.col("mean_log") - F.log("max")
     data = weights if weights is not None else value_weights(df, by, value)
-    for _ in range(passes):
-        j = join_by(data, brackets, by)
+
+    def sums(state: DataFrame, log_shapes: list[Column]) -> DataFrame:
+        """Add S (_s0, _s1, ...) and the variance of ln y under the same weights (_v0, ...) per shape."""
         ly = F.log(F.col("_x") / F.col("max"))
-        aggs = []
-        for i in range(grid + 1):
-            c = F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (i / grid))
-            w = F.exp(c * ly)
-            aggs += [F.sum(F.col("_c") * w * ly).alias(f"_a{i}"), F.sum(F.col("_c") * w).alias(f"_b{i}")]
-        red = _grp(j, by).agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"), F.first("max").alias("max"), F.first("mean_log").alias("mean_log"), *aggs)
-        # target: mean ln y = mean ln x - ln max
-        target = F.col("mean_log") - F.log(F.col("max"))
-        gs = []
-        for i in range(grid + 1):
-            c = F.exp(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (i / grid))
-            gs.append(F.col(f"_a{i}") / F.col(f"_b{i}") - 1.0 / c - target)
-        # first grid index whose value is >= 0 (the function increases with c)
-        first_pos = F.lit(grid)
-        for i in reversed(range(grid + 1)):
-            first_pos = F.when(gs[i] >= 0, F.lit(i)).otherwise(first_pos)
-        red = red.withColumn("_ip", F.greatest(first_pos, F.lit(1)))
+        aggs, out = [], []
+        for i, t in enumerate(log_shapes):
+            w = F.col("_c") * F.exp(F.exp(t) * ly)
+            aggs += [F.sum(w).alias(f"_w{i}"), F.sum(w * ly).alias(f"_a{i}")]
+            out.append((F.col(f"_a{i}") / F.col(f"_w{i}")).alias(f"_s{i}"))
+        if len(log_shapes) == 1:
+            aggs.append(F.sum(w * ly * ly).alias("_q0"))
+            out.append((F.col("_q0") / F.col("_w0") - F.pow(F.col("_a0") / F.col("_w0"), 2)).alias("_v0"))
+        kept = [c for c in state.columns if c not in by]
+        return _grp(join_by(data, state, by), by).agg(*[F.first(c).alias(c) for c in kept], *aggs).select(*by, *kept, *out)
+
+    spread = (F.col("n_nonpos") == 0) & (F.col("n") > 1) & (F.col("max") > F.col("min"))
+    state = stats.where(spread).select(*by, "max", m.alias("_m"), (-F.log(-m)).alias("_lo"))
+    state = sums(state, [F.col("_lo")]).select(*by, "max", "_m", "_lo", (-F.log(F.col("_s0") - F.col("_m"))).alias("_hi"))
+    for _ in range(2):
         step = (F.col("_hi") - F.col("_lo")) / grid
-        brackets = red.select(
-            *by,
-            (F.col("_lo") + (F.col("_ip") - 1) * step).alias("_lo"),
-            (F.col("_lo") + F.col("_ip") * step).alias("_hi"),
-            "max",
-            "mean_log",
+        inner = [F.col("_lo") + step * i for i in range(1, grid)]
+        part = F.lit(grid - 1)
+        for i in reversed(range(1, grid)):
+            part = F.when(F.col(f"_s{i - 1}") - F.exp(-inner[i - 1]) >= F.col("_m"), i - 1).otherwise(part)
+        state = sums(state, inner).select(
+            *by, "max", "_m", (F.col("_lo") + part * step).alias("_lo"), (F.col("_lo") + (part + 1) * step).alias("_hi")
         )
-    return brackets.select(*by, F.exp((F.col("_lo") + F.col("_hi")) / 2).alias("weibull_c"))
+    state = state.select(*by, "max", "_m", ((F.col("_lo") + F.col("_hi")) / 2).alias("_t"))
+    for _ in range(3):
+        t = F.col("_t")
+        move = (F.col("_s0") - F.exp(-t) - F.col("_m")) / (F.exp(t) * F.col("_v0") + F.exp(-t))
+        state = sums(state.select(*by, "max", "_m", "_t"), [t]).select(*by, "max", "_m", (t - move).alias("_t"), move.alias("_move"))
+    return state.select(*by, F.when(F.abs("_move") <= SETTLED, F.exp("_t")).alias("weibull_c"))
 
 
 def weibull_scale(
@@ -262,7 +274,8 @@ def weibull_scale(
 def fit_all(df: DataFrame, by: Sequence[str], value: str, min_n: int = 101) -> DataFrame:
     """All nine fits for every segment with at least ``min_n`` values.
 
-    Returns (by..., family, n, shape1, shape2, loc, scale, k, status)."""
+    Returns (by..., family, n, shape1, shape2, loc, scale, k, status).  Equal positive
+    values give a lognormal of shape 0; families without a solution are 'degenerate'."""
     by = _list(by)
     kept = df.where(F.col(value).isNotNull())
     st = sufficient_stats(kept, by, value).where(F.col("n") >= min_n)
@@ -300,7 +313,7 @@ def fit_all(df: DataFrame, by: Sequence[str], value: str, min_n: int = 101) -> D
     rows = []
     s_norm = F.when(F.col("std_pop") > 0, "ok").otherwise("degenerate")
     rows.append(row("normal", nul, nul, F.col("mean"), F.col("std_pop"), s_norm))
-    s, (a, b) = gated(~positive, ~(F.col("std_log") > 0), [F.col("std_log"), F.exp(F.col("mean_log"))])
+    s, (a, b) = gated(~positive, F.lit(False), [F.when(spread, F.col("std_log")).otherwise(0.0), F.exp(F.col("mean_log"))])
     rows.append(row("lognormal", a, nul, F.when(s == "ok", 0.0), b, s))
     s, (a,) = gated(~positive, F.lit(False), [F.col("mean")])
     rows.append(row("exponential", nul, nul, F.when(s == "ok", 0.0), a, s))
@@ -379,9 +392,12 @@ def goodness(df: DataFrame, by: Sequence[str], value: str, fits: DataFrame) -> D
     """Log-likelihood, AIC, BIC, KS distance and asymptotic p of every 'ok' fit.
 
     Works on counts per distinct value, so each fitted density and CDF is
-    evaluated once per distinct value and weighted by its count."""
+    evaluated once per distinct value and weighted by its count.  ``fits`` are those of
+    fit_all(): its chi2 is the gamma fit in other parameters and takes over its figures.  A
+    lognormal of shape 0 has no density and no row."""
     by = _list(by)
-    ok = _with_constants(fits.where(F.col("status") == "ok")).drop("n")
+    fitted = (F.col("status") == "ok") & (F.col("family") != "chi2") & ~((F.col("family") == "lognormal") & (F.col("shape1") == 0))
+    ok = _with_constants(fits.where(fitted)).drop("n")
     ties = tie_table(df.where(F.col(value).isNotNull()), by, value)
     j = join_by(ties, ok, by)
     x = F.col(value).cast("double")
@@ -391,7 +407,8 @@ def goodness(df: DataFrame, by: Sequence[str], value: str, fits: DataFrame) -> D
     j = join_by(j, tot, by)
     ll = _grp(j, by + ["family", "k"]).agg(F.sum(F.col("cnt") * F.col("_lp")).alias("loglik"))
     ks = ks_reduce(j, by + ["family", "k"])
-    out = ll.join(ks, by + ["family", "k"])
+    families = F.when(F.col("family") == "gamma", F.array(F.lit("gamma"), F.lit("chi2"))).otherwise(F.array("family"))
+    out = ll.join(ks, by + ["family", "k"]).withColumn("family", F.explode(families))
     n = F.col("n").cast("double")
     return out.select(
         *by,

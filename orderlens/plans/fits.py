@@ -165,7 +165,7 @@ def sse_fits(df: DataFrame, by, value: str) -> DataFrame:
         F.when(F.col("mean") > F.col("min"), "ok").otherwise("degenerate").alias("status"),
     )
     fits = fits.select(*by, "family", "shape1", "shape2", "loc", "scale", "k", "status").unionByName(expo)
-    fits = fit._with_constants(fits.where(F.col("status") == "ok"))
+    fits = fit._with_constants(fits.where((F.col("status") == "ok") & (F.coalesce("shape1", F.lit(1.0)) != 0)))  # shape 0 has no CDF to compare
     ties = tie_table(df, by, value)
     tot = (ties.groupBy(*by) if by else ties.groupBy()).agg(F.sum("cnt").alias("_n"))
     j = join_by(join_by(ties, tot, by), fits, by)

@@ -10,12 +10,10 @@ the same partitions, so no order is counted twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.context import shared_dir
+from orderlens.plans.context import source_folder
 from orderlens.streaming.first_arrival import BATCH_COL, first_rows, new_keys_only, read_existing, run_to_end, stream_source, write_batch
 
 ARRIVAL = "ingested_at"
@@ -64,11 +62,11 @@ def run_daily_orders(spark: SparkSession, source_dir: str, out_dir: str, files_p
 
 
 def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily order counts from the purchases stream, in a fresh folder under the shared folder."""
-    base = shared_dir(spark)
+    """Daily order counts from the purchases stream, in the source's own folder; a later run resumes."""
+    base = source_folder(spark, source_dir)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder for the stream's tables and checkpoint")
-    return run_daily_orders(spark, source_dir, f"{base.rstrip('/')}/orderlens-daily-{uuid.uuid4().hex}")
+    return run_daily_orders(spark, source_dir, f"{base}/streams/daily_orders")
 
 
 # Reference SQL over the purchases extract read whole: the first-arrived row of each order

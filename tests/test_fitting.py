@@ -50,6 +50,32 @@ def test_weibull_solves_likelihood_equation(spark):
     assert r.scale == pytest.approx(x.max() * np.mean(y**c) ** (1 / c), rel=1e-9)
 
 
+def test_nearly_constant_values(spark):
+    x = np.r_[np.full(300, 100.0), 100.04, 100.05, 99.95]
+    r = {f.family: f for f in fit.fit_all(_df(spark, x), ["seg"], "x").collect()}
+    w, g = r["weibull"], r["gamma"]
+    assert w.status == g.status == "ok"
+    y = x / x.max()
+    assert w.shape1 > 1000
+    assert (y**w.shape1 * np.log(y)).sum() / (y**w.shape1).sum() - 1 / w.shape1 == pytest.approx(np.log(y).mean(), rel=1e-4)
+    assert g.shape1 == pytest.approx(0.5 / (np.log(x.mean()) - np.log(x).mean()), rel=1e-3)
+
+
+def test_unsettled_solutions_are_not_numbers():
+    assert np.isnan(fit.solve_beta(np.array([-1e-18]), np.array([-1e-18]), np.array([1.0]), np.array([1.0]))[0]).all()
+    assert fit.solve_gamma_shape(np.array([1e-9]))[0] == pytest.approx(5e8, rel=1e-6)
+
+
+def test_equal_values(spark):
+    df = _df(spark, [25.0] * 150)
+    fits = fit.fit_all(df, ["seg"], "x")
+    r = {f.family: f for f in fits.collect()}
+    assert (r["lognormal"].status, r["lognormal"].shape1) == ("ok", 0.0) and r["lognormal"].scale == pytest.approx(25)
+    assert (r["normal"].loc, r["normal"].scale) == (25.0, 0.0)
+    assert r["weibull"].status == r["gamma"].status == "degenerate"
+    assert "lognormal" not in {f.family for f in fit.goodness(df, ["seg"], "x", fits).collect()}
+
+
 def test_zero_value_skips_positive_families(spark):
     x = list(np.linspace(1, 50, 200)) + [0.0]
     fits = {r.family: r.status for r in fit.fit_all(_df(spark, x), ["seg"], "x").collect()}
@@ -69,6 +95,6 @@ def test_goodness_normal_loglik(spark):
     ll = (-0.5 * np.log(2 * np.pi * sd**2) - (x - mu) ** 2 / (2 * sd**2)).sum()
     assert gof["normal"].loglik == pytest.approx(ll, rel=1e-9)
     assert gof["normal"].aic == pytest.approx(4 - 2 * ll, rel=1e-9)
-    assert gof["gamma"].loglik == pytest.approx(gof["chi2"].loglik, rel=1e-9)
+    assert gof["gamma"].loglik == gof["chi2"].loglik
     ranked = {r.family: r.rank for r in fit.rank_by_aic(fit.goodness(df, ["seg"], "x", fits), ["seg"]).collect()}
     assert ranked["gamma"] < ranked["chi2"]

@@ -3,7 +3,7 @@ import tempfile
 
 from orderlens.plans.context import workspace
 from orderlens.streaming.daily_orders import run_daily_orders
-from orderlens.streaming.items_stream import load_items_stream
+from orderlens.streaming.items_stream import load_items_stream, stream_ingest_items
 
 
 def test_item_stream_equals_batch_load_and_survives_a_rerun(spark, data_dir):
@@ -73,3 +73,15 @@ def test_item_stream_keeps_first_arrival_across_batches_and_restarts(spark):
     assert loaded() == want  # a restart with no new files adds nothing
     _write_items(items, "part-4.parquet", [("o1", 1, 50.0, 20), ("o5", 1, 2.0, 20)], 1_000_300)
     assert loaded() == want + [("o5", 1, 2.0)]
+
+
+def test_item_stream_of_a_source_resumes_where_the_last_run_ended(spark):
+    # made-up item files that arrive between two runs
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    items = os.path.join(src, "purchase_items.parquet")
+    os.makedirs(items)
+    _write_items(items, "part-1.parquet", [("o1", 1, 10.0, 2)], 1_000_000)
+    assert [r.price for r in stream_ingest_items(spark, src).collect()] == [10.0]
+    _write_items(items, "part-1.parquet", [("o3", 1, 1.0, 2)], 1_000_000)  # would show if the file were read again
+    _write_items(items, "part-2.parquet", [("o1", 1, 99.0, -5), ("o2", 1, 7.0, 3)], 1_000_100)
+    assert sorted(r.price for r in stream_ingest_items(spark, src).collect()) == [7.0, 10.0]
