@@ -18,8 +18,9 @@ KEY = "orderlens"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = r"(?<![\w+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])"
 IPV4 = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![0-9]|[./-][0-9])"
-CARD = r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:/[0-9]{2}/|[.][0-9]{2}[.])[0-9]{4})(?![0-9]|[./-][0-9])"
+#: Also the numbers beside a card; which of them are the card is for the Luhn check to tell.
+CARD = rf"(?<![\w.-])[0-9](?:(?:-| (?!{IPV4}|{DATE}))?[0-9]){{12,}}+"
 #: The first that matches at a place counts.
 ANY = "|".join((EMAIL, PHONE, IPV4, DATE, CARD))
 
@@ -84,10 +85,46 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[ -]", "")
     body = _text_feistel(F.substring(value, F.lit(1), F.length(value) - 1), key + ":card")
     check = (F.lit(10) - _luhn_sum(F.regexp_replace(body, "[ -]", ""), 1) % 10) % 10
-    return F.when(_luhn_sum(digits, 0) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    return F.concat(body, check.cast("string"))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Replace the card numbers among numbers that are parted by blanks or hyphens: from the
+    left, the longest run of whole numbers that has 13 to 19 digits and passes the Luhn check."""
+
+    def digits(run: Column) -> Column:
+        return F.regexp_replace(run, "[ -]", "")
+
+    def card_at(groups: Column, at: Column) -> Column:
+        """The number of groups of the card that starts at ``at``, or null."""
+        sizes = F.sequence(F.least(F.lit(19), F.size(groups) - at + 1), F.lit(1), F.lit(-1))
+        runs = F.transform(sizes, lambda n: F.struct(n.alias("n"), digits(F.array_join(F.slice(groups, at, n), "")).alias("digits")))
+        fits = F.filter(runs, lambda r: F.length(r["digits"]).between(13, 19))
+        return F.get(F.filter(fits, lambda r: _luhn_sum(r["digits"], 0) % 10 == 0), F.lit(0))["n"]
+
+    def step(state: Column, item: Column) -> Column:
+        taken = item["at"] < state["next"]
+        return F.struct(
+            F.when(taken, state["next"]).otherwise(item["at"] + F.coalesce(item["n"], F.lit(1))).alias("next"),
+            F.when(taken, state["runs"]).otherwise(F.concat(state["runs"], F.array(item))).alias("runs"),
+        )
+
+    def replaced(groups: Column) -> Column:
+        items = F.transform(F.sequence(F.lit(1), F.size(groups)), lambda at: F.struct(at.alias("at"), card_at(groups, at).alias("n")))
+        start = F.struct(F.lit(1).alias("next"), F.filter(items, lambda _: F.lit(False)).alias("runs"))
+        runs = F.aggregate(items, start, step)["runs"]
+        texts = F.transform(runs, lambda r: F.struct(
+            r["n"].isNotNull().alias("card"), F.array_join(F.slice(groups, r["at"], F.coalesce(r["n"], F.lit(1))), "").alias("run")
+        ))
+        parts = F.transform(texts, lambda r: F.struct(
+            r["card"].alias("card"), F.regexp_extract(r["run"], "^[ -]?", 0).alias("lead"), F.regexp_extract(r["run"], "[0-9].*", 0).alias("run")
+        ))
+        return F.array_join(F.transform(parts, lambda r: F.concat(r["lead"], F.when(r["card"], _card(r["run"], key)).otherwise(r["run"]))), "")
+
+    groups = F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0))
+    return F.get(F.transform(F.array(groups), replaced), F.lit(0))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -122,7 +159,7 @@ def pseudonym(value: Column, key: str = KEY) -> Column:
         .when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(value, "dd/MM/yyyy", key))
         .when(value.rlike(r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"), _date(value, "dd.MM.yyyy", key))
-        .otherwise(_card(value, key))
+        .otherwise(_cards(value, key))
     )
 
 

@@ -31,6 +31,17 @@ def test_formats_are_kept(spark):
     date.fromisoformat(out[5][2:12])
 
 
+def test_numbers_beside_a_card_stay(spark):
+    # all values are made up for the test
+    card = "4111111111111111"
+    texts = ["{} 12/27", "{} 123", "2 {}", "{} {}", "{} 10.999.0.1", "12345678 {} 1234"]
+    alone = replaced(spark, [card])[0]
+    assert alone != card and luhn(alone)
+    assert replaced(spark, [t.replace("{}", card) for t in texts]) == [t.replace("{}", alone) for t in texts]
+    day, address = replaced(spark, ["2024-02-29", "10.0.255.3"])
+    assert replaced(spark, [f"{card} 2024-02-29", f"{card} 10.0.255.3"]) == [f"{alone} {day}", f"{alone} {address}"]
+
+
 def test_other_texts_stay(spark):
     texts = [None, "", "no numbers", "4111111111111112 and 2023-02-29 or 999.1.1.1", "version 2.0.1, 12345", "1234567890123456789012", "a@b @ +1 +", "31/12/1899"]
     assert replaced(spark, texts) == texts
