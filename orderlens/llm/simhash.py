@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components, merge
-from orderlens.llm.storage import table, written
+from orderlens.llm.storage import ROW, keyed, table, written
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -213,6 +213,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each near-duplicate group in ``docs``, the document with the smallest doc_id."""
-    gone = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Of each near-duplicate group in ``docs``, one row: that with the smallest doc_id."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, F.col("doc_id").alias("id")), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +29,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW = "row_key"
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """``df`` with a unique key ROW for each row; written, so that the keys stay the same."""
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
     """As written(), in buckets by ``key``: a later join or grouping on it moves only the other side.
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import table, written
+from orderlens.llm.storage import ROW, keyed, table, written
 
 #: Labelled documents that the model is fitted on, at most; the choice follows from doc_id.
 TRAINING_DOCUMENTS = 20_000
@@ -167,6 +167,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are likelier not toxic.  Rows without a doc_id stay."""
-    toxic = score(docs, train(docs, table(spark, folder, "labels"))).where("toxic").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The documents that are likelier not toxic, each row judged by its own text."""
+    rows = keyed(docs)
+    toxic = score(rows, train(docs, table(spark, folder, "labels")), ROW).where("toxic").select(ROW)
+    return rows.join(toxic, ROW, "left_anti").select(docs.columns)

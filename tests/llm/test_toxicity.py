@@ -1,4 +1,5 @@
 import random
+import tempfile
 
 import numpy as np
 
@@ -48,3 +49,14 @@ def test_odd_rows(spark):
     out = toxicity.score(docs, toxicity.train(docs, labels)).collect()
     assert len(out) == 4 and not any(r.toxic or r.severity for r in out)
     assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_toxic_rows_without_an_id_go_and_clean_rows_under_a_toxic_id_stay(spark):
+    rows = made_up(600, 3)
+    clean, toxic = rows[1][1], rows[1][1] + " zzk zzl zzm zzn"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id long, toxic long").write.parquet(f"{folder}/labels.parquet")
+    odd = [(None, toxic), (None, clean), (9000, toxic), (9000, clean)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + odd, "doc_id long, text string")
+    kept = toxicity.drop_toxic(spark, docs, folder).where("doc_id is null or doc_id = 9000").collect()
+    assert {tuple(r) for r in kept} == {(None, clean), (9000, clean)}
