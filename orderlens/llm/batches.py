@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-ROWS = 1000
+ROWS = 500
 
 
 def mapped(df: DataFrame, source: str, made: Callable[[pa.Array], list[pa.Array]], columns: dict[str, str]) -> DataFrame:

@@ -28,7 +28,7 @@ BYTE_BPE = "byte_bpe_50k.tiktoken"
 #: Characters that are scanned together; longer texts are scanned in parts.
 SCAN_CHARS = 1_000_000
 #: Slices whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 # Classes of characters.  A space or other white space counts as SPACES before more white
 # space or the end; the last one before something else either joins it (JOINING) or stands
