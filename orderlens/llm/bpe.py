@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -74,12 +75,41 @@ def number_words(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "block string, part int, id array<string>, n_words array<long>, words binary")
 
 
-def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None) -> DataFrame:
+@lru_cache(maxsize=2)
+def pieces_by_id(model: str) -> tuple[np.ndarray, np.ndarray]:
+    """The id-to-piece table and the ids in decimal; their size is that of the vocabulary."""
+    made = tokenizer(model)
+    ids = range(made.get_vocab_size())
+    return np.array([made.id_to_token(i) or "" for i in ids], object), np.array([str(i) for i in ids], object)
+
+
+DIGESTS = ", n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def _digests(ids: Iterable[np.ndarray], model: str, keep: bool = False) -> dict[str, list]:
+    """Columns DIGESTS of each text and, with ``keep``, the decoded text; one text at a time.
+
+    This vocabulary has no decoder of its own, so decoding joins the pieces by one space.
+    """
+    piece, decimal = pieces_by_id(model)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = []
+    for own in ids:
+        decoded = " ".join(piece[own])
+        rows.append((len(own), digest(" ".join(decimal[own])), digest(decoded), decoded if keep else None))
+    columns = dict(zip(("n_tokens", "ids_sha256", "decoded_sha256", "decoded"), zip(*rows) if rows else [()] * 4))
+    return columns if keep else {k: v for k, v in columns.items() if k != "decoded"}
+
+
+def encode_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None, digests: bool = False
+) -> DataFrame:
     """One row per row of ``docs``: (id, ids array<int>), without added special tokens.
 
     Each distinct word of the corpus is encoded once, where the word lists of all blocks
     meet; the ids then return to the blocks and take the places of their words.  A null
-    or empty text has no ids.
+    or empty text has no ids.  With ``digests``, the columns that with_digests() adds come
+    instead of the ids, which then never leave the task that puts them together.
     """
     model = tokenizer_file(docs.sparkSession, tokenizer_path)
     numbered = number_words(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")))
@@ -116,64 +146,52 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pieces = lists.mapInPandas(cut, "task long, block string, steps binary, words binary")
     encoded = pieces.groupBy("task").applyInPandas(encode_words, "block string, steps binary, lengths binary, ids binary")
 
+    def finished(id: np.ndarray, ids: Iterable[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"id": id} | (_digests(ids, model.value) if digests else {"ids": list(ids)}))
+
     def put_back(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         own, each = unpack_ints(texts["words"].iloc[0]), texts["n_words"].iloc[0]
         if not len(words):
-            return pd.DataFrame({"id": texts["id"].iloc[0], "ids": [[] for _ in each]})
+            return finished(texts["id"].iloc[0], (np.zeros(0, np.int32) for _ in each))
         numbers = np.concatenate([np.cumsum(unpack_ints(x)) for x in words["steps"]])
         length = np.concatenate([unpack_ints(x) for x in words["lengths"]]).astype(np.int64)
         ids = np.concatenate([unpack_ints(x) for x in words["ids"]])
         place = np.zeros(numbers.max() + 1, np.int64)
         place[numbers] = np.arange(len(numbers))
         first = np.cumsum(length) - length
-        out = []
-        for word in np.split(place[own], np.cumsum(each)[:-1]):
-            n = length[word]
-            out.append(ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        return pd.DataFrame({"id": texts["id"].iloc[0], "ids": out})
 
-    texts = rows.where("part is null").select("block", "id", "n_words", "words")
-    done = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "id string, ids array<int>")
-    return done.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "ids")
+        def of_text(word: np.ndarray) -> np.ndarray:
+            n = length[word]
+            return ids[np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
+        return finished(texts["id"].iloc[0], map(of_text, np.split(place[own], np.cumsum(each)[:-1])))
 
-def pieces_by_id(model: str) -> np.ndarray:
-    """The id-to-piece table; its size is that of the vocabulary."""
-    made = tokenizer(model)
-    return np.array([made.id_to_token(i) or "" for i in range(made.get_vocab_size())], object)
+    texts = rows.where("part is null").select("block", "id", "n_words", "words")
+    done = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "id string" + (DIGESTS if digests else ", ids array<int>"))
+    return done.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), *done.columns[1:])
 
 
 def with_digests(encoded: DataFrame, tokenizer_path: str | None = None, keep: bool = False) -> DataFrame:
     """Decode ``ids`` by joining each id to its piece, and add counts and digests.
 
     Adds n_tokens, ids_sha256 (decimal ids joined by one space) and decoded_sha256; with
-    ``keep``, also the decoded text itself.  This vocabulary has no decoder of its own, so
-    decoding joins the pieces by one space.
+    ``keep``, also the decoded text itself.
     """
     model = tokenizer_file(encoded.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        piece = pieces_by_id(model.value)
-        decimal = np.array([str(i) for i in range(len(piece))], object)
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for rows in batches:
             for at in range(0, len(rows), 500):
-                part = rows.iloc[at : at + 500].drop(columns="ids")
-                ids = rows["ids"].iloc[at : at + 500]
-                decoded = [" ".join(piece[i]) for i in ids]
-                part = part.assign(
-                    n_tokens=[len(i) for i in ids], ids_sha256=[digest(" ".join(decimal[i])) for i in ids],
-                    decoded_sha256=[digest(t) for t in decoded],
-                )
-                yield part.assign(decoded=decoded) if keep else part
+                part = rows.iloc[at : at + 500]
+                yield part.drop(columns="ids").assign(**_digests(part["ids"], model.value, keep))
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != "ids"]
-    return encoded.mapInPandas(run, ", ".join([*kept, "n_tokens long", "ids_sha256 string", "decoded_sha256 string", *["decoded string"] * keep]))
+    return encoded.mapInPandas(run, ", ".join(kept) + DIGESTS + ", decoded string" * keep)
 
 
 def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of all documents and of what they decode to."""
-    return with_digests(encode_documents(table(spark, folder, "documents")))
+    return encode_documents(table(spark, folder, "documents"), digests=True)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,6 +45,9 @@ def test_ids_and_text_equal_the_library(docs, library):
         assert (r.n_tokens, r.decoded) == (len(ids), decoded)
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    at_once = bpe.encode_documents(docs, digests=True).select(*columns).collect()
+    assert sorted(map(str, at_once)) == sorted(str(r) for r in bpe.with_digests(encoded).select(*columns).collect())
 
 
 def test_empty_tables(docs):
