@@ -75,8 +75,9 @@ def _fingerprint(source_dir: str) -> tuple:
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, kind: str = "parquet"):
         self.spark = spark
+        self.kind = kind
         self.source_dir = source_dir
         self.folder = source_folder(spark, source_dir)
         self.out_dir = self._new_version()
@@ -109,7 +110,7 @@ class Workspace:
         return audit
 
     def raw(self, name: str, with_position: bool = False) -> DataFrame:
-        return read_raw(self.spark, self.source_dir, name, with_position)
+        return read_raw(self.spark, self.source_dir, name, with_position, self.kind)
 
     def load_result(self, target: str) -> ingest.LoadResult:
         """Load one table by its rule, once; loads of different tables may run concurrently."""
@@ -198,10 +199,11 @@ class Workspace:
         return facts_ops.item_stages(t("order_items"), t("orders"), t("customers"), t("products"), t("category_translation"))
 
 
-def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The workspace of ``source_dir`` in this Spark application, created on first use."""
-    key = (spark.sparkContext.applicationId, _absolute(source_dir), _fingerprint(source_dir))
+def workspace(spark: SparkSession, source_dir: str, kind: str = "parquet") -> Workspace:
+    """The workspace of ``source_dir`` in this Spark application, created on first use; ``kind``
+    is the format of its extracts, parquet or csv."""
+    key = (spark.sparkContext.applicationId, _absolute(source_dir), kind, _fingerprint(source_dir))
     with _LOCK:
         if key not in _WORKSPACES:
-            _WORKSPACES[key] = Workspace(spark, source_dir)
+            _WORKSPACES[key] = Workspace(spark, source_dir, kind)
         return _WORKSPACES[key]

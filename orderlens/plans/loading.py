@@ -45,6 +45,11 @@ def load_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return workspace(spark, source_dir).reload([r.target for r in ALL_RULES])
 
 
+def load_csv_extracts(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """As load_all_tables(), from CSV extracts named ``<table>.csv`` in ``csv_dir``."""
+    return workspace(spark, csv_dir, "csv").reload([r.target for r in ALL_RULES])
+
+
 # --------------------------------------------------------------------------- audits
 
 # The eight declared relationships: (child table, column, parent table, column).

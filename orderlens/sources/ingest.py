@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     DataType,
 )
 
-from orderlens.sources.raw import FILE_COL, ROW_COL
+from orderlens.sources.csv_files import FILE_COL, ROW_COL
 from orderlens.sources.rules import LoadRule
 
 REASON = "reject_reason"
@@ -78,7 +78,7 @@ def _parse(raw: Column, raw_type: DataType, target: str) -> tuple[Column, Column
         text = F.trim(raw.cast("string"))
         v = text.try_cast("double")
         blank = text.isNull() | (text == "")
-        return F.when(~blank, v), F.when(~blank & v.isNull(), "not_a_number")
+        return F.when(~blank & ~F.isnan(v), v), F.when(~blank & v.isNull(), "not_a_number")
     if target == "timestamp_ntz":
         if isinstance(raw_type, TimestampNTZType):
             return raw, none
@@ -139,6 +139,8 @@ def _first_order(flagged: DataFrame, rule: LoadRule) -> list[Column]:
 
 
 def _prepared(raw: DataFrame, rule: LoadRule) -> DataFrame:
+    if ARRIVAL in raw.columns and isinstance(raw.schema[ARRIVAL].dataType, StringType):
+        raw = raw.withColumn(ARRIVAL, F.col(ARRIVAL).try_cast("timestamp_ntz"))
     if rule.first_by == "file" and not (FILE_COL in raw.columns and ROW_COL in raw.columns):
         raw = raw.withColumn("_arrival_seq", F.monotonically_increasing_id())
     return flag_rows(raw, rule)

@@ -1,6 +1,6 @@
 """Readers of raw extracts.
 
-Raw extracts arrive as Parquet (one dataset per table) or as header CSV files.
+Raw extracts arrive as Parquet or CSV, one file or folder for each table.
 Columns are read as given; typing and validation happen in ``ingest``.
 """
 
@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from orderlens.sources.csv_files import FILE_COL, ROW_COL, read_csv
 
 RAW_TABLES = (
     "purchases",
@@ -22,47 +23,20 @@ RAW_TABLES = (
     "category_names",
 )
 
-FILE_COL = "_src_file"
-ROW_COL = "_src_row"
-
-
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
 
-
-def read_raw(spark: SparkSession, source_dir: str, name: str, with_position: bool = False) -> DataFrame:
-    """Read one raw extract.  ``with_position`` adds the file and row index of each row,
-    which is how "first in file order" is decided for extracts without arrival times."""
-    df = spark.read.parquet(table_path(source_dir, name))
+def read_raw(spark: SparkSession, source_dir: str, name: str, with_position: bool = False, kind: str = "parquet") -> DataFrame:
+    """Read one raw extract of the given ``kind``, parquet or csv.  ``with_position`` adds the file
+    and row index of each row, which is how "first in file order" is decided for extracts
+    without arrival times."""
+    path = f"{source_dir.rstrip('/')}/{name}.{kind}"
+    if kind == "csv":
+        return read_csv(spark, path, with_position)
+    df = spark.read.parquet(path)
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias(FILE_COL), F.col("_metadata.row_index").alias(ROW_COL))
     return df
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    multiline: bool = False,
-    with_position: bool = False,
-) -> DataFrame:
-    """Header CSV scan.  A UTF-8 byte-order mark and CRLF endings are handled by the reader.
-
-    ``multiline`` is only needed for quoted free text with line breaks; it
-    disables splitting of files across tasks, so it is off by default.  Without
-    a schema every column is read as text, which ``ingest`` then validates.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
-    if with_position:
-        # CSV sources carry no row index; the byte offset order of a split is kept
-        # by monotonically_increasing_id within each file.
-        df = df.select("*", F.col("_metadata.file_path").alias(FILE_COL), F.monotonically_increasing_id().alias(ROW_COL))
-    return df
-
-
 def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
     """First ``n`` rows by ``order_by`` with their 1-based position."""
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
