@@ -76,6 +76,17 @@ def log_less_digamma(x: np.ndarray) -> np.ndarray:
     return np.where(x < 10, np.log(x) - digamma(x), series)
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln of the gamma function by Stirling's series, after shifting small arguments up."""
+    x = np.asarray(x, dtype=float).copy()
+    r = np.zeros_like(x)
+    while np.any(m := x < 10):
+        r[m] -= np.log(x[m])
+        x[m] += 1.0
+    f = 1.0 / (x * x)
+    return r + (x - 0.5) * np.log(x) - x + LOG_2PI / 2 + (1 / 12 - f * (1 / 360 - f * (1 / 1260 - f / 1680))) / x
+
+
 def solve_gamma_shape(s: np.ndarray) -> np.ndarray:
     """Root a of ln a - digamma(a) = s (s > 0), by Newton from Minka's starting point; NaN if it does not settle."""
     s = np.asarray(s, dtype=float)
@@ -189,23 +200,20 @@ def _key(by: list[str]) -> Column:
 
 
 def value_weights(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """(by..., _x, _c): the non-null values with their counts, for the repeated Weibull passes.
+    """(by..., _x, _c): the non-null values with their counts, for fits that pass over them repeatedly.
 
-    With a checkpoint folder in the session, values are reduced to counts per
-    distinct value (combined before the shuffle) and the result is checkpointed,
-    so every pass scans that written table, which grows with distinct values
-    rather than rows.  Without one, each row is its own weight-1 value.
+    With a checkpoint folder in the session the counts are written there, so that every pass
+    scans that table, which grows with distinct values rather than rows.
     """
     by = _list(by)
-    kept = df.where(F.col(value).isNotNull())
     x = F.col(value).cast("double").alias("_x")
-    if kept.sparkSession.sparkContext.getCheckpointDir():
-        counts = kept.groupBy(*by, x).agg(F.count(F.lit(1)).cast("double").alias("_c")).persist()
-        # persisted first, so the checkpoint writes the counts without computing them twice
-        written = counts.checkpoint()
-        counts.unpersist()
-        return written
-    return kept.select(*by, x, F.lit(1.0).alias("_c"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, x).agg(F.count(F.lit(1)).cast("double").alias("_c"))
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return counts
+    kept = counts.persist()  # so that the checkpoint writes the counts without computing them twice
+    written = kept.checkpoint()
+    kept.unpersist()
+    return written
 
 
 def weibull_shapes(

@@ -127,8 +127,8 @@ _KDE_SCHEMA = StructType(
 )
 
 
-def kde(df: DataFrame, seg: str, value: str, points: int = 1000) -> DataFrame:
-    """Gaussian kernel density per segment on ``points`` grid points reaching half a range past
+def kde(df: DataFrame, by: str | list[str], value: str, points: int = 1000, margin: float = 0.5) -> DataFrame:
+    """Gaussian kernel density per segment on ``points`` grid points reaching ``margin`` ranges past
     each end; bandwidth s n^(-1/5) with the sample std s.
 
     Rows are first reduced to counts per distinct (segment, value), which
@@ -138,19 +138,20 @@ def kde(df: DataFrame, seg: str, value: str, points: int = 1000) -> DataFrame:
     (vectorised in NumPy), and Spark sums the partial curves per (segment,
     point), so no segment is gathered into one task.
     """
+    by = [by] if isinstance(by, str) else by
+    key = F.to_json(F.struct(*by)).alias("_seg")
     v = F.col(value).cast("double")
-    kept = df.where(F.col(value).isNotNull() & F.col(seg).isNotNull())
-    st = kept.groupBy(seg).agg(
+    kept = df.dropna(subset=[value, *by])
+    st = kept.groupBy(*by).agg(
         F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_min"), F.max(v).alias("_max")
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)).withColumn(
-        "_lo", F.col("_min") - (F.col("_max") - F.col("_min")) / 2
-    ).withColumn("_hi", F.col("_max") + (F.col("_max") - F.col("_min")) / 2)
-    # One row per segment; the number of segments is the number of categories.
-    counts = kept.groupBy(F.col(seg).cast("string").alias("_seg"), v.alias("_x")).agg(
-        F.count(F.lit(1)).cast("double").alias("_w")
+    beyond = margin * (F.col("_max") - F.col("_min"))
+    meta = st.select(
+        key, *by, "_n", (F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)).alias("_h"),
+        (F.col("_min") - beyond).alias("_lo"), (F.col("_max") + beyond).alias("_hi"),
     )
-    j = counts.join(F.broadcast(st.select(F.col(seg).cast("string").alias("_seg"), "_h", "_lo", "_hi")), "_seg")
+    counts = kept.groupBy(key, v.alias("_x")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    j = counts.join(meta.select("_seg", "_h", "_lo", "_hi"), "_seg")
 
     def partial_curves(batches):
         acc: dict[str, np.ndarray] = {}
@@ -174,8 +175,7 @@ def kde(df: DataFrame, seg: str, value: str, points: int = 1000) -> DataFrame:
             yield pd.DataFrame({"_seg": key, "point": np.arange(1, points + 1, dtype=np.int32), "partial": total})
 
     sums = j.mapInPandas(partial_curves, _KDE_SCHEMA).groupBy("_seg", "point").agg(F.sum("partial").alias("_sum"))
-    meta = st.select(F.col(seg).cast("string").alias("_seg"), F.col(seg), "_n", "_h", "_lo", "_hi")
-    out = sums.join(F.broadcast(meta), "_seg")
+    out = sums.join(meta, "_seg")
     x = F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo")) / (points - 1)
     dens = F.col("_sum") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
-    return out.select(F.col(seg), F.col("point").cast("int"), x.alias("x"), dens.alias("density"))
+    return out.select(*by, F.col("point").cast("int"), x.alias("x"), dens.alias("density"))

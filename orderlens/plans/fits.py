@@ -3,15 +3,18 @@ the normality battery, density curves and category profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions import special as sp
 from orderlens.operators import fitting as fit
 from orderlens.operators import normality as nrm
 from orderlens.operators import summaries as sm
+from orderlens.operators.location_fits import free_location_fits
 from orderlens.operators.ranks import _list, join_by, tie_table
 from orderlens.plans.common import top_groups
-from orderlens.plans.context import workspace
+from orderlens.plans.context import Workspace, workspace
+from orderlens.plans.profiles import _long_measures
 
 VALUE = "order_ticket"
 STATE = "customer_state"
@@ -142,36 +145,34 @@ def density_curves(spark: SparkSession, source_dir: str, points: int = 1000, top
 
 # --------------------------------------------------------------------------- least-squares CDF fit
 
+SSE_FAMILIES = ["normal", "lognormal", "exponential", "gamma", "weibull"]
+
+
+def _located(value: str) -> tuple[Column, Column]:
+    """(log-density, CDF) at ``value`` of fits with a location of their own."""
+    x = F.col(value).cast("double")
+    return fit._family_exprs(F.when(F.col("family") == "normal", x).otherwise(x - F.col("loc")))
+
 
 def sse_fits(df: DataFrame, by, value: str) -> DataFrame:
-    """Sum over sorted values of (i/n - F(x_i))^2 for normal, lognormal, exponential, gamma and
-    Weibull; the best family has the least sum (first in that order on ties).
+    """Sum over sorted values of (i/n - F(x_i))^2 for SSE_FAMILIES, each fitted by maximum likelihood
+    with a free location; the best family has the least sum (first in that order on ties).
 
-    Normal and exponential take their free-location maximum-likelihood fits;
-    lognormal, gamma and Weibull are fitted with location 0 (skipped when a
-    value is <= 0).  Tied values share F, so each block of t values after B
-    smaller ones adds sum over i = B+1..B+t of (i/n - F)^2 in closed form."""
+    Tied values share F, so each block of t values after B smaller ones adds the sum over
+    i = B+1..B+t of (i/n - F)^2 in closed form.  Segments of equal values have no fit."""
     by = _list(by)
-    fits = fit.fit_all(df, by, value, min_n=2).where(F.col("family").isin("normal", "lognormal", "gamma", "weibull"))
-    st = fit.sufficient_stats(df, by, value).select(*by, "min", "mean")
-    expo = st.select(
-        *by,
-        F.lit("exponential").alias("family"),
-        F.lit(None).cast("double").alias("shape1"),
-        F.lit(None).cast("double").alias("shape2"),
-        F.col("min").alias("loc"),
-        (F.col("mean") - F.col("min")).alias("scale"),
-        F.lit(3).alias("k"),
-        F.when(F.col("mean") > F.col("min"), "ok").otherwise("degenerate").alias("status"),
+    stats = fit.sufficient_stats(df, by, value).where(F.col("max") > F.col("min"))
+    closed = F.inline(
+        F.array(
+            F.struct(F.lit("normal").alias("family"), F.col("mean").alias("loc"), F.col("std_pop").alias("scale")),
+            F.struct(F.lit("exponential").alias("family"), F.col("min").alias("loc"), (F.col("mean") - F.col("min")).alias("scale")),
+        )
     )
-    fits = fits.select(*by, "family", "shape1", "shape2", "loc", "scale", "k", "status").unionByName(expo)
-    fits = fit._with_constants(fits.where((F.col("status") == "ok") & (F.coalesce("shape1", F.lit(1.0)) != 0)))  # shape 0 has no CDF to compare
+    fits = stats.select(*by, closed).unionByName(free_location_fits(df, by, value), allowMissingColumns=True)
+    fits = fit._with_constants(fits.withColumn("shape2", F.lit(None).cast("double")))
     ties = tie_table(df, by, value)
     tot = (ties.groupBy(*by) if by else ties.groupBy()).agg(F.sum("cnt").alias("_n"))
-    j = join_by(join_by(ties, tot, by), fits, by)
-    _, cdf = fit._family_exprs(F.col(value).cast("double"))
-    expo_cdf = 1 - F.exp(-F.try_divide(F.col(value) - F.col("loc"), F.col("scale")))
-    j = j.withColumn("_F", F.when(F.col("family") == "exponential", expo_cdf).otherwise(cdf))
+    j = join_by(join_by(ties, tot, by), fits, by).withColumn("_F", _located(value)[1])
     n, b, t = F.col("_n").cast("double"), F.col("cnt_below").cast("double"), F.col("cnt").cast("double")
 
     def s2(m):
@@ -180,10 +181,8 @@ def sse_fits(df: DataFrame, by, value: str) -> DataFrame:
     sum_i = t * (2 * b + t + 1) / 2.0
     sum_i2 = s2(b + t) - s2(b)
     block = sum_i2 / (n * n) - 2 * F.col("_F") * sum_i / n + t * F.col("_F") * F.col("_F")
-    red = j.groupBy(*by, "family").agg(F.sum(block).alias("sse"))
-    order = F.when(F.col("family") == "normal", 0).when(F.col("family") == "lognormal", 1).when(F.col("family") == "exponential", 2).when(F.col("family") == "gamma", 3).otherwise(4)
-    from pyspark.sql import Window
-
+    red = j.groupBy(*by, "family").agg(F.sum(block).alias("sse"), *(F.first(c).alias(c) for c in ("shape1", "loc", "scale")))
+    order = F.array_position(F.array(*map(F.lit, SSE_FAMILIES)), F.col("family"))
     w = Window.partitionBy(*by).orderBy("sse", order) if by else Window.orderBy("sse", order)
     return red.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("best", F.col("rank") == 1)
 
@@ -194,19 +193,46 @@ def best_fit_sse(spark: SparkSession, source_dir: str) -> DataFrame:
     return sse_fits(fa, ["product_category"], VALUE).orderBy("product_category", "rank")
 
 
+CATEGORY_BY = ["product_category", "measure"]
+
+
+def _top_category_measures(ws: Workspace, k: int, min_n: int = 0) -> DataFrame:
+    """(product_category, measure, x) of the ``k`` largest categories of the all-status facts."""
+    fa = ws.facts_all()
+    cats = top_groups(fa, "product_category", k).where(F.col("n_rows") >= min_n).select(F.col("group").alias("product_category"))
+    return _long_measures(fa.join(F.broadcast(cats), "product_category", "left_semi"), ["product_category"])
+
+
+def fitted_curves(df: DataFrame, by: list[str], value: str, fits: DataFrame, points: int = 100) -> DataFrame:
+    """Kernel, normal and best-fit densities of each segment on ``points`` points from its least to its
+    greatest value.  ``fits`` are those of sse_fits()."""
+    grid = sm.kde(df, by, value, points, margin=0).withColumnRenamed("density", "kde_density")
+    moments = df.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_std"))
+    best = fit._with_constants(fits.where("best").withColumn("shape2", F.lit(None).cast("double")))
+    normal = sp.norm_pdf((F.col("x") - F.col("_mean")) / F.col("_std")) / F.col("_std")
+    return grid.join(moments, by).join(best, by).select(
+        *by, "point", "x", "kde_density", normal.alias("normal_density"),
+        F.col("family").alias("best_family"), F.exp(_located("x")[0]).alias("best_density"), "sse",
+    )
+
+
+def category_density_curves(spark: SparkSession, source_dir: str, k: int = 8, min_n: int = 50) -> DataFrame:
+    """Density, normal and best-fit curves of ticket, freight ratio and item count for the largest
+    categories with at least ``min_n`` orders, to lay over their histograms."""
+    long = _top_category_measures(workspace(spark, source_dir), k, min_n)
+    return fitted_curves(long, CATEGORY_BY, "x", sse_fits(long, CATEGORY_BY, "x"))
+
+
 def category_profiles(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """For the top categories of the all-status facts: descriptive statistics, Anderson-Darling
     decisions and the best least-squares fit of ticket, freight ratio and item count.
-    Histograms are written as a result table beside it."""
-    from orderlens.plans.profiles import _long_measures
-
+    Histograms and density curves are written as result tables beside it."""
     ws = workspace(spark, source_dir)
-    fa = ws.facts_all()
-    cats = top_groups(fa, "product_category", k).select(F.col("group").alias("product_category"))
-    long = _long_measures(fa.join(F.broadcast(cats), "product_category", "left_semi"), ["product_category"])
-    by = ["product_category", "measure"]
+    long, by = _top_category_measures(ws, k), CATEGORY_BY
     desc = sm.describe(long, by, "x")
     ad = nrm.anderson_darling(long, by, "x").select(*by, "a2", "reject_15", "reject_10", "reject_5", "reject_2_5", "reject_1")
-    best = sse_fits(long, by, "x").where(F.col("best")).select(*by, F.col("family").alias("best_fit"), F.col("sse").alias("best_fit_sse"))
+    fits = ws.save_result("category_profiles_fits", sse_fits(long, by, "x"))
+    best = fits.where(F.col("best")).select(*by, F.col("family").alias("best_fit"), F.col("sse").alias("best_fit_sse"))
     ws.save_result("category_profiles_histogram", sm.histogram(long, by, "x", 50))
+    ws.save_result("category_profiles_curves", fitted_curves(long, by, "x", fits))
     return desc.join(ad, by, "left").join(best, by, "left")
