@@ -219,8 +219,8 @@ COMMERCIAL_EVENTS = [
 EVENT_NAMES = [name for name, _ in COMMERCIAL_EVENTS]
 
 
-def nearest_event(ts, window: int = 30) -> Column:
-    """Struct (days_to_event, event, event_date) of the commercial event closest to the date.
+def nearest_event(ts, window: int = 30, names=EVENT_NAMES) -> Column:
+    """Struct (days_to_event, event, event_date) of the commercial event in ``names`` closest to the date.
 
     ``days_to_event`` is date minus event date: negative before the event, 0 on
     its day.  Events of the previous, same and next year are candidates, so
@@ -232,6 +232,8 @@ def nearest_event(ts, window: int = 30) -> Column:
     cands = []
     for dy in (-1, 0, 1):
         for name, rule in COMMERCIAL_EVENTS:
+            if name not in names:
+                continue
             ed = rule(y + dy)
             off = F.datediff(d, ed)
             cands.append(F.struct(F.abs(off).alias("dist"), off.alias("days_to_event"), F.lit(name).alias("event"), ed.alias("event_date")))

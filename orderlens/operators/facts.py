@@ -67,9 +67,11 @@ def item_stages(
         "customer_id",
         "order_status",
         "order_purchase_timestamp",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
         F.lit(True).alias("_has_order"),
     )
-    cust = customers.select("customer_id", "customer_state")
+    cust = customers.select("customer_id", "customer_state", "customer_zip_code_prefix")
     oc = ords.join(cust, "customer_id", "left")
     return categorised_items(items, products, translation).join(oc, "order_id", "left")
 

@@ -47,6 +47,17 @@ def tag_events(facts: DataFrame, window: int = EVENT_WINDOW) -> DataFrame:
     return ev.select("order_id", "order_ticket", "purchase_date", "_ev.event", "_ev.event_date", "_ev.days_to_event")
 
 
+#: The retail events of the study; the calendar knows further ones.
+STUDY_EVENTS = ("dia_das_maes", "dia_dos_pais", "dia_das_criancas", "black_friday", "natal")
+
+
+def order_event_offsets(spark: SparkSession, source_dir: str, window: int = EVENT_WINDOW) -> DataFrame:
+    """The nearest of STUDY_EVENTS within ``window`` days of each order, and its signed distance in days."""
+    nearest = cal.nearest_event("order_date", window, STUDY_EVENTS).alias("near")
+    rows = workspace(spark, source_dir).facts().select("order_id", nearest)
+    return rows.select("order_id", "near.event", "near.event_date", F.col("near.days_to_event").cast("int").alias("day_offset"))
+
+
 def days_to_event(spark: SparkSession, source_dir: str, window: int = EVENT_WINDOW) -> DataFrame:
     """Order volume and ticket by signed day offset to the nearest retail event.
 
