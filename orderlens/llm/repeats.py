@@ -108,7 +108,7 @@ def _hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarr
 
 
 def word_codes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit codes of the words of all ``texts``, one text after the other, and the number of words of each."""
+    """64-bit codes of the words of all ``texts``, one text after the other, and the number of words of each."""
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(encoded), np.uint8)
     inside = (data != 32) & ((data < 9) | (data > 13))
@@ -116,9 +116,9 @@ def word_codes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     start, stop, codes = edges[::2], edges[1::2], [np.empty(0, np.uint64)]
     for k in range(0, len(start), HASHED_WORDS):
         first, last = start[k : k + HASHED_WORDS], stop[k : k + HASHED_WORDS]
-        codes.append(_hashes(data[first[0] : last[-1]], first - first[0], last - first[0]) >> np.uint64(32))
+        codes.append(_hashes(data[first[0] : last[-1]], first - first[0], last - first[0]))
     ends = np.cumsum([len(e) + 1 for e in encoded])
-    return np.concatenate(codes).astype(np.uint32), np.diff(np.searchsorted(start, ends), prepend=0)
+    return np.concatenate(codes), np.diff(np.searchsorted(start, ends), prepend=0)
 
 
 def anchors(codes: np.ndarray, sizes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,7 +232,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         found = [pd.DataFrame({"id": [], "start": [], "stop": []}, dtype="int64")]
         group = rows["codes"].str.len().groupby(rows["anchor"]).transform("sum").groupby(rows["anchor"]).first().cumsum() // (4 * INDEX_WORDS)
         for _, part in rows.groupby(rows["anchor"].map(group)) if len(rows) else []:
-            words = [np.frombuffer(c, np.uint32) for c in part["codes"]]
+            words = [np.frombuffer(c, np.uint64) for c in part["codes"]]
             size = np.array([len(w) for w in words])
             at = np.cumsum(size + 1) - size - 1
             text = np.zeros(size.sum() + len(size), np.int64)
@@ -264,10 +264,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Removes each word that a window of ``window`` words covers whose words also start
     earlier: in a document with a smaller id, or earlier in the same one.  All windows are
     judged on the given texts.  What is kept is joined by single spaces.  Null and empty
-    texts have no words; rows without an id lose none and are no one's earlier text.
+    texts have no words; rows without an id lose none and are no one's earlier text, and
+    neither are rows with different texts under one id.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    covered = repeated_intervals(rows, window).groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("cut"))
+    texts = F.count_distinct(F.xxhash64(F.coalesce("text", F.lit(""))))
+    unclear = rows.where("id is not null").groupBy("id").agg(texts.alias("texts")).where("texts > 1").select("id")
+    covered = repeated_intervals(rows if unclear.isEmpty() else rows.join(unclear, "id", "left_anti"), window).groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("cut"))
     cut = covered.select("id", F.col("cut.start").alias("starts"), F.col("cut.stop").alias("stops"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

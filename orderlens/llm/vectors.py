@@ -18,6 +18,8 @@ TREES, ROUNDS = 4, 2
 #: Vectors whose links are searched for among all others, to measure what was found.
 AUDITED = 256
 LEAST_RECALL, MOST_TURNS = 0.995, 6
+#: Stands for the cosine of vectors that are known to be in one group.
+SAME_GROUP = -2
 
 
 def unit(vectors) -> np.ndarray:
@@ -26,19 +28,19 @@ def unit(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray) -> pd.DataFrame:
-    """Each vector's nearest among ``x``, a block at a time."""
+def _nearest(ids: np.ndarray, x: np.ndarray, group: np.ndarray) -> pd.DataFrame:
+    """Each vector's nearest among those of ``x`` in other groups, a block at a time."""
     out = []
     for at in range(0, len(x), BLOCK):
         cosine = x[at : at + BLOCK] @ x.T
-        rows = np.arange(len(cosine))
-        cosine[rows, at + rows] = -2
+        cosine[group[at : at + BLOCK, None] == group] = SAME_GROUP
         k = min(NEIGHBOURS, len(x) - 1)
         best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         out.append(pd.DataFrame({
             "a": np.repeat(ids[at : at + BLOCK], k), "b": ids[best].ravel(), "cosine": np.take_along_axis(cosine, best, 1).ravel()
         }))
-    return pd.concat(out)
+    pairs = pd.concat(out)
+    return pairs[pairs["cosine"] > SAME_GROUP]
 
 
 PAIRS = "a long, b long, cosine double"
@@ -62,14 +64,14 @@ def _tree_pairs(classes: DataFrame, turn: int) -> DataFrame:
                 ] or [np.zeros(len(x), bool)] * TREES).reshape(TREES, -1, len(x))
                 for tree in range(TREES):
                     code = sum((sides[tree, k] & (planes > k)).astype(np.int64) << k for k in range(sides.shape[1]))
-                    yield rows[["id", "label", "vector"]].assign(tree=tree, cell=code)
+                    yield rows[["id", "label", "vector", "group"]].assign(tree=tree, cell=code)
 
-    dealt = rows.mapInPandas(cells, f"id long, label {classes.schema['label'].dataType.simpleString()}, vector array<double>, tree int, cell long")
+    dealt = rows.mapInPandas(cells, f"id long, label {classes.schema['label'].dataType.simpleString()}, vector array<double>, group long, tree int, cell long")
     counts = dealt.groupBy("label", "tree", "cell").agg(F.ceil(F.count("*") / (4 * BLOCK)).alias("shares"))
     share = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("shares")).alias("share")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return _nearest(rows["id"].to_numpy(), unit(rows["vector"])) if len(rows) > 1 else pd.DataFrame({"a": [], "b": [], "cosine": []})
+        return _nearest(rows["id"].to_numpy(), unit(rows["vector"]), rows["group"].to_numpy()) if len(rows) > 1 else pd.DataFrame({"a": [], "b": [], "cosine": []})
 
     return dealt.join(counts, ["label", "tree", "cell"]).groupBy("label", "tree", "cell", share).applyInPandas(search, PAIRS)
 
@@ -81,22 +83,23 @@ def _refined(classes: DataFrame, graph: DataFrame) -> DataFrame:
     # a vector that is near to very many is a centre in several shares
     counts = both.groupBy("a").agg(F.ceil(F.count("*") / (8 * NEIGHBOURS)).alias("shares"))
     members = both.join(counts, "a").withColumn("share", F.pmod(F.xxhash64("b"), F.col("shares")))
-    members = members.join(classes.select(F.col("id").alias("b"), "vector"), "b")
+    members = members.join(classes.select(F.col("id").alias("b"), "vector", "group"), "b")
     tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["a", "share"], kind="stable")
-        key, ids, x = rows[["a", "share"]].to_numpy(), rows["b"].to_numpy(), unit(rows["vector"])
+        key, ids, group, x = rows[["a", "share"]].to_numpy(), rows["b"].to_numpy(), rows["group"].to_numpy(), unit(rows["vector"])
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
         found = []
         for lo, hi in zip(starts, [*starts[1:], len(rows)]):
             if hi - lo > 1:
                 cosine = x[lo:hi] @ x[lo:hi].T
-                np.fill_diagonal(cosine, -2)
+                cosine[group[lo:hi, None] == group[lo:hi]] = SAME_GROUP
                 best = cosine.argmax(axis=1)
                 found.append((ids[lo:hi], ids[lo + best], cosine[np.arange(hi - lo), best]))
         a, b, cosine = map(np.concatenate, zip(*found)) if found else ([], [], [])
-        return pd.DataFrame({"a": a, "b": b, "cosine": cosine}).drop_duplicates(["a", "b"])
+        pairs = pd.DataFrame({"a": a, "b": b, "cosine": cosine}).drop_duplicates(["a", "b"])
+        return pairs[pairs["cosine"] > SAME_GROUP]
 
     shard = F.pmod(F.xxhash64("a", "share"), F.lit(4 * tasks)).alias("shard")
     return members.groupBy(shard).applyInPandas(join, PAIRS)
@@ -133,9 +136,7 @@ def _audit(classes: DataFrame, groups: DataFrame, threshold: float) -> float:
 def _counted(classes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Links of each vector within its group: (id, n_links), copies of other vectors included.
 
-    The list of a vector whose neighbours are all links is saturated: there may be more of
-    them, and all are in its group.  So lists are enlarged to the whole group, and a
-    large group is compared block by block.
+    By then all links of a vector are in its group; a large group is compared block by block.
     """
     sizes = groups.groupBy("component_id").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("blocks"))
     members = groups.join(sizes, "component_id").join(classes, "id").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -168,28 +169,46 @@ def near_duplicate_vectors(
 
     Vectors of equal labels link when their cosine is at least ``threshold``.  A graph of
     near neighbours starts from random cells and improves by comparing neighbours of
-    neighbours; an audit against all vectors adds turns until nearly all links are within
-    the found groups.  Links are then counted exactly within each group.  component_id is
+    neighbours.  A list that holds nothing but links is saturated, as there may be more of
+    them: the next turn enlarges it beyond the vector's own group, which needs no place in
+    it, until no turn finds links between groups.  An audit against all vectors adds further
+    turns, and raises an error if links are still missing after MOST_TURNS.  Links are then
+    counted exactly within each group.  component_id is
     the smallest id reachable by links, kept tells whether it is the row's own.  Null
     labels, and vectors that are null, empty, zero or hold null or non-finite numbers,
-    link with nothing.  Equal vectors are compared once.
+    link with nothing; neither do vectors of different lengths.  Equal vectors are compared once.
     """
     valid = F.expr("label is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)")
-    all_rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vector = F.col(vector_col).cast("array<double>")
+    label = F.concat(F.size(vector).cast("string"), F.lit(":"), F.col(label_col).cast("string"))
+    all_rows = rows.select(F.col(id_col).cast("long").alias("id"), label.alias("label"), vector.alias("vector"))
     usable = all_rows.where(valid & F.col("id").isNotNull())
-    classes = written(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    links = None
-    for turn in range(MOST_TURNS):
-        graph = written(_lists(_tree_pairs(classes, turn)), "neighbours")
+    distinct = written(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    shortest, longest = distinct.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    # vectors of different lengths have different labels; zeros only let them share an array
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector")))
+    classes = distinct if shortest == longest else distinct.withColumn("vector", filled)
+    links, groups, turn = None, None, 0
+    while True:
+        grouped = classes.withColumn("group", F.col("id")) if groups is None else classes.join(groups, "id", "left").withColumn(
+            "group", F.coalesce("component_id", "id")).drop("component_id")
+        graph = written(_lists(_tree_pairs(grouped, turn)), "neighbours")
         for _ in range(ROUNDS):
-            graph = written(_lists(graph.unionByName(_refined(classes, graph))), "neighbours")
-        new = graph.where(F.col("cosine") >= threshold - 1e-9).select("a", "b")
-        links = new if links is None else links.unionByName(new)
-        groups = written(components(links), "vector-groups")
-        if _audit(classes, groups, threshold) >= LEAST_RECALL:
+            graph = written(_lists(graph.unionByName(_refined(grouped, graph))), "neighbours")
+        new = graph.where(F.col("cosine") >= threshold - 1e-9)
+        links = new.select("a", "b") if links is None else links.unionByName(new.select("a", "b"))
+        turn += 1
+        if groups is None or not new.isEmpty():
+            groups = written(components(links), "vector-groups")
+            saturated = new.groupBy("a").count().where(F.col("count") >= NEIGHBOURS)
+            if not saturated.isEmpty():
+                continue
+        if (recall := _audit(classes, groups, threshold)) >= LEAST_RECALL:
             break
+        if turn >= MOST_TURNS:
+            raise RuntimeError(f"only {recall:.1%} of the links of audited vectors were found in {turn} turns")
     counts = written(_counted(classes, groups, threshold), "vector-links")
-    found = classes.join(groups, "id", "left").join(counts, "id", "left").select(
+    found = distinct.join(groups, "id", "left").join(counts, "id", "left").select(
         "label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
     own = usable.join(found, ["label", "vector"]).select("id", "n_links", "component_id")

@@ -57,3 +57,11 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in repeats.without_repeats(df).collect()) == [(0, 0), (1, 0), (1, 0), (2, 30)]
     assert repeats.without_repeats(df.limit(0)).count() == 0
+
+
+def test_similar_codes_and_two_texts_under_one_id(spark):
+    words = [f"w{k}" for k in range(40)]
+    text = lambda word: " ".join([*words[:20], word, *words[20:39]])
+    df = spark.createDataFrame([(1, text("v22660")), (2, text("v123916").replace("w0 ", "")), (5, text("x")), (5, "a b")], "doc_id long, text string")
+    out = sorted((r.doc_id, r.n_words, r.n_removed) for r in repeats.without_repeats(df).collect())
+    assert out == [(1, 40, 0), (2, 39, 0), (5, 2, 0), (5, 40, 0)]

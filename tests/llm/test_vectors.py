@@ -33,3 +33,12 @@ def test_equals_all_pairs(spark, monkeypatch):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicate_vectors(df).count() == 0
+
+
+def test_links_between_groups_that_fill_their_lists(spark):
+    a, b = np.eye(24)[0], 0.94 * np.eye(24)[0] + np.sqrt(1 - 0.94**2) * np.eye(24)[1]
+    rows = [[k, ((a, b)[k % 2] + 1e-3 * np.eye(24)[k + 2]).tolist(), 1] for k in range(20)]
+    rows += [[100 + k, [1.0] * (k + 1), 1] for k in range(3)] + [[200, [1.0, 1.0, 0.99], 1]]  # other lengths under the same label
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    out = {x.vec_id: (x.n_links, x.component_id) for x in vectors.near_duplicate_vectors(df).collect()}
+    assert out == {**{k: (19, 0) for k in range(20)}, 100: (0, 100), 101: (0, 101), 102: (1, 102), 200: (1, 102)}
