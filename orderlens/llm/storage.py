@@ -29,7 +29,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-ROW = "row_key"
+#: A column name that no table of documents has.
+ROW = "_row_key_of_stage"
 
 
 def keyed(df: DataFrame) -> DataFrame:
