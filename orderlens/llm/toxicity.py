@@ -8,10 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import ROW, keyed, table, written
+from orderlens.llm.batches import mapped
+from orderlens.llm.storage import table, written
 
 #: Labelled documents that the model is fitted on, at most; the choice follows from doc_id.
 TRAINING_DOCUMENTS = 20_000
@@ -22,6 +24,8 @@ LEAST_DOCUMENTS = 3
 #: Standard errors by which a word's share among toxic documents must stand out.
 LEAST_Z = 4.0
 GRADES = 3
+#: A column name that no table of documents has.
+TOXIC_ROW = "_toxic_row_of_stage"
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -134,30 +138,28 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     return OrdinalModel(dict(zip(marked, weights.tolist())), thresholds.tolist())
 
 
+def _graded(model: OrdinalModel, texts: pa.Array) -> list[pa.Array]:
+    """Expected grade, likeliest grade and whether a grade above 0 is likelier than not, by text."""
+    weights, cuts = model.weights, np.array(model.thresholds)
+    total = []
+    for text in texts.to_pylist():
+        counts: dict[str, int] = {}
+        for w in words(text):
+            if w in weights:
+                counts[w] = counts.get(w, 0) + 1
+        total.append(sum(weights[w] * (1 + np.log(n)) for w, n in counts.items()))
+    below = 1 / (1 + np.exp(-np.clip(cuts[None] - np.array(total, float)[:, None], -40, 40)))
+    steps = np.diff(np.c_[np.zeros(len(total)), below, np.ones(len(total))], axis=1)
+    toxic = below[:, 0] < 0.5 if len(cuts) else np.zeros(len(total), bool)
+    return [pa.array((1 - below).sum(axis=1)), pa.array(steps.argmax(axis=1), pa.int32()), pa.array(toxic)]
+
+
 def score(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: (id, severity: the expected grade, grade: the likeliest,
     toxic: whether a grade above 0 is likelier than not).  Null and empty texts have no
     words and so the grade that the thresholds alone give."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, cuts = model.weights, np.array(model.thresholds)
-        for rows in batches:
-            total = []
-            for text in rows["text"]:
-                counts: dict[str, int] = {}
-                for w in words(text):
-                    if w in weights:
-                        counts[w] = counts.get(w, 0) + 1
-                total.append(sum(weights[w] * (1 + np.log(n)) for w, n in counts.items()))
-            below = 1 / (1 + np.exp(-np.clip(cuts[None] - np.array(total, float)[:, None], -40, 40)))
-            steps = np.diff(np.c_[np.zeros(len(rows)), below, np.ones(len(rows))], axis=1)
-            yield pd.DataFrame({
-                "id": rows["id"], "severity": (1 - below).sum(axis=1), "grade": steps.argmax(axis=1),
-                "toxic": below[:, 0] < 0.5 if len(cuts) else False,
-            })
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, "id long, severity double, grade int, toxic boolean").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    return mapped(rows, "_text", lambda texts: _graded(model, texts), {"severity": "double", "grade": "int", "toxic": "boolean"})
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +169,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are likelier not toxic, each row judged by its own text."""
-    rows = keyed(docs)
-    toxic = score(rows, train(docs, table(spark, folder, "labels")), ROW).where("toxic").select(ROW)
-    return rows.join(toxic, ROW, "left_anti").select(docs.columns)
+    """The documents that are likelier not toxic, each row judged by its own text as it passes by."""
+    model = train(docs, table(spark, folder, "labels"))
+    judged = mapped(docs, "text", lambda texts: [texts, _graded(model, texts)[2]], {"text": "string", TOXIC_ROW: "boolean"})
+    return judged.where(~F.col(TOXIC_ROW)).select(docs.columns)
