@@ -54,6 +54,10 @@ def categorised_items(items: DataFrame, products: DataFrame, translation: DataFr
     return items.join(prod, "product_id", "left").join(lookup_side(tr), "product_category_name", "left")
 
 
+#: Passed on with each item where the tables have them; no filter needs them.
+DELIVERY_COLUMNS = ("order_delivered_customer_date", "order_estimated_delivery_date")
+
+
 def item_stages(
     items: DataFrame,
     orders: DataFrame,
@@ -67,11 +71,10 @@ def item_stages(
         "customer_id",
         "order_status",
         "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
+        *(c for c in DELIVERY_COLUMNS if c in orders.columns),
         F.lit(True).alias("_has_order"),
     )
-    cust = customers.select("customer_id", "customer_state", "customer_zip_code_prefix")
+    cust = customers.select("customer_id", "customer_state", *(c for c in ("customer_zip_code_prefix",) if c in customers.columns))
     oc = ords.join(cust, "customer_id", "left")
     return categorised_items(items, products, translation).join(oc, "order_id", "left")
 
