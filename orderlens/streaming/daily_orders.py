@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.context import source_folder
-from orderlens.streaming.first_arrival import BATCH_COL, first_rows, new_keys_only, read_existing, run_to_end, stream_source, write_batch
+from orderlens.streaming.first_arrival import BATCH_COL, first_rows, new_keys_only, read_existing, run_to_end, stream_folder, stream_source, write_batch
 
 ARRIVAL = "ingested_at"
 
@@ -62,11 +62,13 @@ def run_daily_orders(spark: SparkSession, source_dir: str, out_dir: str, files_p
 
 
 def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily order counts from the purchases stream, in the source's own folder; a later run resumes."""
+    """Daily order counts from the purchases stream, in the source's own folder; a later run resumes,
+    or starts anew if a file that was read has been rewritten.
+    """
     base = source_folder(spark, source_dir)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder for the stream's tables and checkpoint")
-    return run_daily_orders(spark, source_dir, f"{base}/streams/daily_orders")
+    return run_daily_orders(spark, source_dir, stream_folder(spark, source_dir, "purchases", f"{base}/streams/daily_orders"))
 
 
 # Reference SQL over the purchases extract read whole: the first-arrived row of each order

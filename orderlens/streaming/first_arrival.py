@@ -94,6 +94,28 @@ def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
+def stream_folder(spark: SparkSession, folder: str, name: str, base: str) -> str:
+    """The folder under ``base`` in which the stream of extract ``name`` goes on.
+
+    A stream knows the files it has read by their paths only.  So ``base`` keeps their sizes and
+    times, and when one of them has been rewritten, the stream starts anew in the next folder.
+    Files that are new or gone since the last run change nothing.
+    """
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{name}.parquet").select("path", "modificationTime", "length")
+    known, start = read_existing(spark, f"{base}/files"), 0
+    if known is not None:
+        start = known.agg(F.max("start")).first()[0] or 0
+        known = known.where(F.col("start") == start)
+        same = F.struct("modificationTime", "length")
+        rewritten = files.select("path", same.alias("now")).join(known.select("path", same.alias("then")), "path").where("now != then")
+        if rewritten.isEmpty():
+            files = files.join(known, "path", "left_anti")
+        else:
+            start += 1
+    files.withColumn("start", F.lit(start)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{start}"
+
+
 def run_to_end(stream: DataFrame, fn, checkpoint: str) -> None:
     """Process everything available now, then stop (a restart resumes from ``checkpoint``)."""
     q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.plans.context import source_folder
 from orderlens.plans.loading import LOADED_TABLES_SQL
 from orderlens.sources.rules import ORDER_ITEMS
-from orderlens.streaming.first_arrival import BATCH_COL, keyed_loader, read_existing, run_to_end, stream_source
+from orderlens.streaming.first_arrival import BATCH_COL, keyed_loader, read_existing, run_to_end, stream_folder, stream_source
 
 
 def load_items_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,11 +27,13 @@ def load_items_stream(spark: SparkSession, source_dir: str, out_dir: str, files_
 
 
 def stream_ingest_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load purchase_items as a stream into the source's order-items table; a later run resumes."""
+    """Load purchase_items as a stream into the source's order-items table; a later run resumes,
+    or starts anew if a file that was read has been rewritten.
+    """
     base = source_folder(spark, source_dir)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder for the stream's table and checkpoint")
-    return load_items_stream(spark, source_dir, f"{base}/streams/order_items")
+    return load_items_stream(spark, source_dir, stream_folder(spark, source_dir, "purchase_items", f"{base}/streams/order_items"))
 
 
 # Reference SQL: drained in one pass, the stream holds exactly the batch-loaded items table.

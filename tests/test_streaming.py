@@ -85,3 +85,12 @@ def test_item_stream_of_a_source_resumes_where_the_last_run_ended(spark):
     _write_items(items, "part-1.parquet", [("o3", 1, 1.0, 2)], 1_000_000)  # would show if the file were read again
     _write_items(items, "part-2.parquet", [("o1", 1, 99.0, -5), ("o2", 1, 7.0, 3)], 1_000_100)
     assert sorted(r.price for r in stream_ingest_items(spark, src).collect()) == [7.0, 10.0]
+
+
+def test_item_stream_of_a_source_reads_a_rewritten_extract(spark):
+    # made-up items: the extract is one file, which the next delivery replaces
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(f"o{k}", 1, float(k), 0) for k in range(300)]
+    for n, mtime in ((100, 1_000_000), (300, 1_000_100), (300, 1_000_100), (50, 1_000_200)):
+        _write_items(src, "purchase_items.parquet", rows[:n], mtime)
+        assert stream_ingest_items(spark, src).count() == n
