@@ -51,13 +51,13 @@ def order_places(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def income_quintiles(state_income: DataFrame) -> DataFrame:
-    """(state_key, income_quintile): states split into five groups by income, 1 = lowest.
+    """(state_key, income, income_quintile): states split into five groups by income, 1 = lowest.
 
     The window runs over the lookup itself, one row per state."""
     per_state = state_income.select(state_key("state").alias("state_key"), F.col("income").cast("double").alias("income")).groupBy(
         "state_key"
     ).agg(F.avg("income").alias("income"))
-    return per_state.select("state_key", F.ntile(5).over(Window.orderBy("income", "state_key")).alias("income_quintile"))
+    return per_state.select("state_key", "income", F.ntile(5).over(Window.orderBy("income", "state_key")).alias("income_quintile"))
 
 
 def tag_geography(facts: DataFrame, places: DataFrame, capitals: DataFrame, state_income: DataFrame | None = None) -> DataFrame:
