@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderlens.llm.storage import ship_code
+
 ROWS = 500
 
 
@@ -16,6 +18,7 @@ def mapped(df: DataFrame, source: str, made: Callable[[pa.Array], list[pa.Array]
 
     The other columns stay in Arrow, so that large ids beside nulls remain exact.
     """
+    ship_code(df.sparkSession)
     kept = [f for f in df.schema if f.name != source]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PACKAGE = Path(__file__).resolve().parents[1]
+#: Applications whose workers have the package.
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once for each application, so that they need not
+    have it installed.  Only steps that are planned afterwards find it there."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED or not PACKAGE.is_dir():  # a package in an archive came with the job
+        return
+    path = f"{tempfile.mkdtemp(prefix='orderlens-')}/{PACKAGE.name}-code.zip"
+    with zipfile.ZipFile(path, "w") as archive:
+        for file in sorted(PACKAGE.rglob("*.py")):
+            archive.write(file, file.relative_to(PACKAGE.parent))
+    context.addPyFile(path)
+    _SHIPPED.add(context.applicationId)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir; only a session without one gets its own."""
@@ -24,6 +44,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     What reads the result starts from the files, so a lost executor costs a re-read and
     not the work before.
     """
+    ship_code(df.sparkSession)
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -53,4 +74,5 @@ def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_code(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
