@@ -26,8 +26,8 @@ BLOCK = 16
 #: Items are looked for in pieces of at most so many words.
 PIECE = 32
 RANK = 96
-#: About so many documents, and all items, shape the latent space; every document is searched in it.
-SAMPLE = 20_000
+#: Buckets for each dimension of the latent space, in which shared passages are counted.
+SKETCH = 4
 #: Least cosine of a piece and the blocks around it for the words to be compared.
 LEAST_COSINE = 0.3
 #: Share of an item's words, and of its answer's, that a document must hold in order.
@@ -80,6 +80,12 @@ def common_length(a: list[int], b: np.ndarray) -> int:
     return len(a) - state.bit_count()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; faster than np.unique, which hashes them first."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
 class _Holders:
     """Which items a document can hold, by the words alone: in any order, it must have
     LEAST_COMMON of an item's words for a common subsequence of that length."""
@@ -97,7 +103,7 @@ class _Holders:
         """A row for each document, a column for each item."""
         out = np.zeros((len(terms), len(self.least)), bool)
         for row, held in zip(out, terms):
-            own = np.unique(held)
+            own = _distinct(held)
             first, n = self.starts[own], self.starts[own + 1] - self.starts[own]
             at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             row[:] = np.bincount(self.item[at], self.count[at], len(self.least)) >= self.least
@@ -162,63 +168,73 @@ def _add(total: np.ndarray, to: np.ndarray, rows: np.ndarray, of: np.ndarray) ->
         total[few[first]] += np.add.reduceat(rows[of[at : at + 8192]], first)
 
 
-def _products(vectors: np.ndarray, term: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
-    """A'(A v) for the matrix A that counts the terms of each row."""
-    placed, total = np.zeros((n_rows, vectors.shape[1]), np.float32), np.zeros(vectors.shape, np.float32)
-    _add(placed, row, vectors, term)
-    order = np.argsort(term, kind="stable")
-    _add(total, term[order], placed, row[order])
-    return total
-
+def _buckets(n_terms: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and sign of each term.  Tasks draw them again: numpy adds arrays that were pickled much more slowly."""
+    random = np.random.default_rng(0)
+    return random.permutation(n_terms) % width, random.choice(np.array([-1, 1], np.int32), n_terms)
 
-def _gram(sample: DataFrame, bench: Benchmark, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times ``basis`` for the TF-IDF matrix A of the sample's passages and the items."""
-    vectors = (basis * weights[:, None]).astype(np.float32)
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(vectors.shape)
-        for rows in _parts(batches):
-            held = _Words.of(rows)
-            row, first = held.blocks(PIECE)
-            total += _products(vectors, held.term, row, first[-1])
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "sums": [x.tobytes() for x in np.array_split(total, PARTS)]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "sums": [sum(map(np.frombuffer, rows["sums"])).tobytes()]})
-
-    schema = "part int, sums binary"
-    parts = sample.mapInArrow(partial, schema).groupBy("part").applyInPandas(add, schema).collect()
-    items = _products(vectors, np.concatenate(bench.items), np.repeat(np.arange(len(bench.items)), list(map(len, bench.items))), len(bench.items))
-    summed = [np.frombuffer(r.sums) for r in sorted(parts, key=lambda r: r.part)]
-    return (items + (np.concatenate(summed).reshape(items.shape) if summed else 0)) * weights[:, None]
+def _shared(term: np.ndarray, row: np.ndarray, bucket: np.ndarray, sign: np.ndarray, total: np.ndarray) -> None:
+    """Add to total[a, bucket of b] the sign of b for all places of terms a and b in one row; rows are sorted."""
+    width = total.shape[1]
+    flat, start, column = total.reshape(-1), term.astype(np.int64) * width, bucket[term]
+    np.add.at(flat, start + column, sign[term])
+    for apart in range(1, len(term)):
+        first = np.flatnonzero(row[apart:] == row[:-apart])
+        if not len(first):
+            break
+        second = first + apart
+        np.add.at(flat, start[first] + column[second], sign[term[second]])
+        np.add.at(flat, start[second] + column[first], sign[term[first]])
 
 
 def latent_space(positions: DataFrame, bench: Benchmark, rank: int = RANK) -> np.ndarray:
-    """The weighted place of each term: weights from the counts of all passages, then the leading
-    right singular vectors of the TF-IDF matrix by a randomised SVD over about SAMPLE documents.
-    Divided by the roots of the singular values, so that what all texts have in common doesn't outweigh the rest."""
-    n_terms = len(bench.terms)
+    """The weighted place of each term: the leading right singular vectors of the TF-IDF matrix of all
+    passages and items by a randomised SVD, divided by the roots of the singular values, so that what all
+    texts have in common doesn't outweigh the rest.
+
+    One pass over the documents counts the passages that hold a term, and how often terms share
+    one.  The second term is counted in SKETCH * rank buckets with a random sign, from which Nystrom's
+    method restores the sums of all pairs; up to so many terms have a bucket each, which is exact.
+    """
+    n_terms, width = len(bench.terms), min(len(bench.terms), SKETCH * rank)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, docs = np.zeros(n_terms + 2, np.int64), 0
+        bucket, sign = _buckets(n_terms, width)
+        held, total = np.zeros(n_terms + 1, np.int64), np.zeros((n_terms, width), np.int32)
         for rows in _parts(batches):
             own = _Words.of(rows)
             row, first = own.blocks(PIECE)
-            held[:n_terms] += np.bincount(np.unique(row * n_terms + own.term) % n_terms, minlength=n_terms)
+            held[:n_terms] += np.bincount(_distinct(row * n_terms + own.term) % n_terms, minlength=n_terms)
             held[n_terms] += first[-1]
-            docs += rows.num_rows
-        held[-1] = docs
-        yield pa.RecordBatch.from_pydict({"term": np.arange(n_terms + 2), "n": held})
-
-    counts = np.zeros(n_terms + 2)
-    for row in positions.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        counts[row.term] = row.n
-    held, passages, docs = counts[:n_terms], counts[n_terms], counts[-1]
-    weights = np.log1p(max(1, passages) / np.maximum(held, 1))
-    sample = positions.sample(min(1.0, SAMPLE / max(1, docs)), seed=0)
+            _shared(own.term, row, bucket, sign, total)
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(range(-1, PARTS), pa.int32()),
+            "sums": [held.astype(float).tobytes(), *(x.astype(float).tobytes() for x in np.array_split(total, PARTS))],
+        })
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "sums": [sum(map(np.frombuffer, rows["sums"])).tobytes()]})
+
+    schema = "part int, sums binary"
+    found = positions.mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()
+    held, *parts = [np.frombuffer(r.sums) for r in sorted(found, key=lambda r: r.part)] or [np.zeros(n_terms + 1)]
+    bucket, sign = _buckets(n_terms, width)
+    sums = np.zeros((n_terms, width), np.int32)
+    for item in bench.items:
+        _shared(np.array(item), np.zeros(len(item), np.int64), bucket, sign, sums)
+    sums = sums + (np.concatenate(parts).reshape(sums.shape) if parts else 0)
+    weights = np.log1p(max(1, held[n_terms]) / np.maximum(held[:n_terms], 1))
+
+    core = np.zeros((width, width))
+    np.add.at(core, bucket, sums * sign[:, None])
+    squares, turn = np.linalg.eigh((core + core.T) / 2)
+    used = squares > 1e-9 * squares.max()
+    half = sums * weights[:, None] @ (turn[:, used] / np.sqrt(squares[used]))
     basis, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((n_terms, min(rank, n_terms))))
-    basis, _ = np.linalg.qr(_gram(sample, bench, weights, basis))
-    squares, turn = np.linalg.eigh(basis.T @ _gram(sample, bench, weights, basis))
+    basis, _ = np.linalg.qr(half @ (half.T @ basis))
+    placed = half.T @ basis
+    squares, turn = np.linalg.eigh(placed.T @ placed)
     used = squares > 1e-5 * squares.max()
     return (basis @ turn[:, used] / squares[used] ** 0.25 * weights[:, None]).astype(np.float32)
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import Row
 
 from orderlens.llm import decontamination
 
@@ -82,3 +83,21 @@ def test_latent_search_finds_what_a_comparison_of_every_place_finds(spark, monke
     assert {(None, 0), (2**60 + 1, 1)} <= set(found)
     monkeypatch.setattr(decontamination, "MOST_ITEMS", 10)  # a large benchmark is searched for in turns
     assert pairs(decontamination.contaminated(df, bench)) == every
+
+
+def test_latent_space_follows_from_all_documents(spark):
+    # made-up texts of few words in more documents than would be needed for a rough shape
+    r = np.random.default_rng(2)
+    vocabulary = np.array([f"w{k}" for k in range(30)])
+    texts = [vocabulary[np.minimum(r.geometric(0.1, 6), 30) - 1].tolist() for _ in range(25_000)]
+    bench = decontamination.read_benchmark([Row(item_id=1, text=" ".join(vocabulary))])
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "id long, text string")
+    got = decontamination.latent_space(decontamination._term_positions(docs, bench.terms), bench).astype(float)
+
+    counts = np.zeros((len(texts) + 1, 30))
+    for row, held in enumerate([*texts, vocabulary]):
+        np.add.at(counts[row], [bench.terms[w.encode()] for w in held], 1)
+    weights = np.log1p(len(texts) / (counts[:-1] > 0).sum(axis=0))
+    squares, vectors = np.linalg.eigh((counts * weights).T @ (counts * weights))
+    expected = (vectors / np.sqrt(squares) @ vectors.T) * np.outer(weights, weights)
+    assert np.allclose(got @ got.T, expected, rtol=1e-4, atol=1e-5 * abs(expected).max())
