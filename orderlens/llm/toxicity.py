@@ -84,7 +84,8 @@ def _marked_words(sample: DataFrame) -> dict[str, float]:
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for toxic, text in zip(rows["toxic"], rows["text"]):
-                yield pd.DataFrame({"word": list(set(words(text))), "toxic": toxic})
+                if own := set(words(text)):  # Spark takes no empty column of strings
+                    yield pd.DataFrame({"word": list(own), "toxic": toxic})
 
     n, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == n:

@@ -60,3 +60,12 @@ def test_toxic_rows_without_an_id_go_and_clean_rows_under_a_toxic_id_stay(spark)
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + odd, "doc_id long, text string")
     kept = toxicity.drop_toxic(spark, docs, folder).where("doc_id is null or doc_id = 9000").collect()
     assert {tuple(r) for r in kept} == {(None, clean), (9000, clean)}
+
+
+def test_labelled_documents_without_words_are_trained_on(spark):
+    # made-up texts; a few labelled ones are null, empty or hold no word
+    rows = [(k, "vile words" if k % 2 else "kind words") for k in range(80)] + [(80, None), (81, ""), (82, "12 + 3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, toxic int")
+    toxic = {r.doc_id for r in toxicity.score(docs, toxicity.train(docs, labels)).where("toxic").collect()}
+    assert {k for k in range(80) if k % 2} == {k for k in toxic if k < 80}
