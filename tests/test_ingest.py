@@ -103,3 +103,20 @@ def test_load_all_tables_fills_the_workspace_and_reconciles(spark, data_dir):
     # later jobs start from the loaded tables instead of loading again
     assert set(ws._loaded) == set(audit)
     assert ws.table("orders").count() == audit["orders"].rows_loaded
+
+
+def test_rows_parsed_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    rule = CATEGORY_TRANSLATION
+    rows = [("a", "x"), ("a", "y"), (None, "z"), ("b", "w")]
+    raw = spark.createDataFrame(rows, "product_category_name string, product_category_name_english string").coalesce(1)
+    res = ingest.load_and_write(spark, raw.mapInArrow(counted, raw.schema), rule, str(tmp_path), parse_once=True)
+    assert sorted(map(tuple, res.table.collect())) == [("a", "x"), ("b", "w")]
+    assert tuple(res.audit.first()) == ("category_translation", 4, 1, 1, 2)
+    assert parsed.value == len(rows)
