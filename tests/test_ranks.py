@@ -60,3 +60,16 @@ def test_quantiles_linear_interpolation(spark):
     df = spark.createDataFrame([(float(x), "s") for x in vals], "v double, s string")
     r = ranks.quantiles(df, ["s"], "v", {"a": 0.1, "b": 0.5, "c": 0.9}).collect()[0]
     assert (r.a, r.b, r.c) == pytest.approx(tuple(np.quantile(vals, [0.1, 0.5, 0.9])))
+
+
+def test_large_segments_are_not_sorted_by_one_task(spark):
+    df = spark.range(1000).select(F.lit("a").alias("seg"), (F.col("id") % 97).cast("double").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        joined = ranks.quantiles(df, ["seg"], "v", {"median": 0.5})
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert joined.first().median == 46.5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
