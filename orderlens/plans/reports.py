@@ -3,6 +3,8 @@ significant, and the wins and draws of each group in the tournaments."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from orderlens.plans import rankings as r
 from orderlens.plans.context import workspace
 
 ALPHA = 0.05
+#: Analyses that run at once.
+PARALLEL = 6
 
 
 def _tests(name: str, df: DataFrame, p_col: str = "p_value") -> DataFrame:
@@ -25,44 +29,35 @@ def significance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     'group' count, for each ranked group, the pairs it won outright and the
     pairs that ended without a significant difference."""
     ws = workspace(spark, source_dir)
-    parts = [
-        _tests("ticket_by_state", q.ticket_by_state(spark, source_dir)),
-        _tests("ticket_by_payment", q.ticket_by_payment(spark, source_dir)),
-        _tests("ticket_by_time_slot", q.ticket_by_time_slot(spark, source_dir)),
-        _tests("ticket_by_region", q.ticket_by_region(spark, source_dir)),
-        _tests("payday_effect", q.payday_effect(spark, source_dir)),
-        _tests("weekend_effect", q.weekend_effect(spark, source_dir)),
-        _tests("bundle_effect", q.bundle_effect(spark, source_dir)),
-        _tests("items_ticket_correlation", q.items_ticket_correlation(spark, source_dir)),
-        _tests("state_freight_correlation", q.state_freight_correlation(spark, source_dir)),
-        _tests("freight_bundle_association", q.freight_bundle_association(spark, source_dir)),
-        _tests("payment_mix_by_payday", q.payment_mix_by_payday(spark, source_dir)),
-        _tests("basket_size_trend", q.basket_size_trend(spark, source_dir)),
-        r.season_ticket_by_category(spark, source_dir).where(F.col("status") == "tested").select(
-            F.lit("season_ticket_by_category").alias("analysis"), "p_value"
-        ),
-        r.season_freight_by_region(spark, source_dir).where(F.col("status") == "tested").select(
-            F.lit("season_freight_by_region").alias("analysis"), "p_value"
-        ),
+    ws.facts()  # built once before the analyses share it
+    analyses = [
+        q.ticket_by_state, q.ticket_by_payment, q.ticket_by_time_slot, q.ticket_by_region, q.payday_effect, q.weekend_effect,
+        q.bundle_effect, q.items_ticket_correlation, q.state_freight_correlation, q.freight_bundle_association,
+        q.payment_mix_by_payday, q.basket_size_trend,
     ]
-    rankings = {
-        "rank_states": r.rank_states,
-        "rank_payments": r.rank_payments,
-        "rank_time_slots": r.rank_time_slots,
-        "rank_regions": r.rank_regions,
-        "season_freight_rank": r.season_freight_rank,
-    }
-    pair_tables = []
-    for name, job in rankings.items():
-        job(spark, source_dir)
-        pairs = ws.frames_saved(f"{name}_pairs")
-        if pairs is None:
-            continue
-        pair_tables.append(pairs.select(F.lit(name).alias("analysis"), "*"))
-        parts.append(pairs.where(F.col("p_value").isNotNull()).select(F.lit(name).alias("analysis"), "p_value"))
-    # Each part is written (when the workspace has a folder) before the union,
-    # so the final plan reads small result tables instead of nesting every analysis.
-    parts = [ws.save_result(f"significance_part_{i}", p) for i, p in enumerate(parts)]
+    seasonal = [r.season_ticket_by_category, r.season_freight_by_region]
+    rankings = [r.rank_states, r.rank_payments, r.rank_time_slots, r.rank_regions, r.season_freight_rank]
+
+    def part(job) -> DataFrame | None:
+        """The p-values of one analysis.  They are written (when the workspace has a folder) before the
+        union, so the final plan reads small result tables instead of nesting every analysis."""
+        name, result = job.__name__, job(spark, source_dir)
+        if job in analyses:
+            found = _tests(name, result)
+        elif job in seasonal:
+            found = result.where(F.col("status") == "tested").select(F.lit(name).alias("analysis"), "p_value")
+        else:
+            pairs = ws.frames_saved(f"{name}_pairs")
+            if pairs is None:
+                return None
+            found = pairs.where(F.col("p_value").isNotNull()).select(F.lit(name).alias("analysis"), "p_value")
+        return ws.save_result(f"significance_part_{name}", found)
+
+    # Most of an analysis is many short jobs, which leave slots idle when run one after the other.
+    with ThreadPoolExecutor(max_workers=PARALLEL) as pool:
+        parts = [p for p in pool.map(part, [*analyses, *seasonal, *rankings]) if p is not None]
+    saved = [(job.__name__, ws.frames_saved(f"{job.__name__}_pairs")) for job in rankings]
+    pair_tables = [pairs.select(F.lit(name).alias("analysis"), "*") for name, pairs in saved if pairs is not None]
     tests = parts[0]
     for p in parts[1:]:
         tests = tests.unionByName(p)
